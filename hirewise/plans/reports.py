@@ -8,7 +8,7 @@ pushed into the scan.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hirewise.functions.calendar import in_year, quarter_counts
@@ -170,6 +170,29 @@ def hires_rollup(hires: DataFrame, departments: DataFrame, jobs: DataFrame, year
     return grouped.select(level.alias("level"), "department", "job", F.col("quarter").cast("int"), "hires")
 
 
+def top_jobs_per_department(
+    hires: DataFrame, departments: DataFrame, jobs: DataFrame, year: int = 2021, k: int = 3
+) -> DataFrame:
+    """The k most hired jobs of each department in the year, ties by job id.
+
+    Hires are counted per (department id, job id) before ranking, so each
+    window partition holds at most one row per job however hot the department.
+    """
+    year_hires = hires.where(in_year("datetime", year)).select("datetime", "department_id", "job_id")
+    counts = (
+        joined_hires(year_hires, departments, jobs)
+        .groupBy("department_id", "job_id")
+        .agg(F.first("department").alias("department"), F.first("job").alias("job"),
+             F.count(F.lit(1)).alias("hires"))
+    )
+    w = Window.partitionBy("department_id").orderBy(F.desc("hires"), "job_id")
+    return (
+        counts.withColumn("rank", F.row_number().over(w).cast("int"))
+        .where(F.col("rank") <= k)
+        .select("department_id", "department", "rank", "job_id", "job", "hires")
+    )
+
+
 # -- entry points over a data folder -------------------------------------------------
 
 
@@ -224,3 +247,8 @@ def run_hires_by_year(spark: SparkSession, root: str) -> DataFrame:
 def run_hires_rollup(spark: SparkSession, root: str, year: int = 2021) -> DataFrame:
     t = HiringData(spark, root)
     return hires_rollup(t.hires, t.departments, t.jobs, year)
+
+
+def run_top_jobs_per_department(spark: SparkSession, root: str, year: int = 2021, k: int = 3) -> DataFrame:
+    t = HiringData(spark, root)
+    return top_jobs_per_department(t.hires, t.departments, t.jobs, year, k)
