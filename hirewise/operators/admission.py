@@ -80,3 +80,45 @@ def first_clash_with_admitted(keys: DataFrame, units: DataFrame, admitted: DataF
         .select("unit")
         .distinct()
     )
+
+
+def decide_units(units: DataFrame, keys: DataFrame, stored_keys: DataFrame) -> DataFrame:
+    """First failing rule of every unit, or NULL for admitted units.
+
+    ``units``: (unit, ord, pre, late) where ``pre`` is the unit's first failure
+    among the checks that come before the id check (NULL if none) and
+    ``late`` its failure among checks that come after the id check but before
+    the name check (NULL if none). ``keys``: (unit, kind, key) with kind 'id'
+    or 'name', for units whose ``pre`` is NULL. ``stored_keys``: (kind, key).
+
+    The rule is ``pre``, else 'id_exists' when an id is stored or claimed by
+    an earlier admitted unit, else ``late``, else 'name_exists' likewise for
+    names, else NULL (admitted).
+    """
+    stored_clash = keys.join(stored_keys, ["kind", "key"], "left_semi").groupBy("unit").agg(
+        F.bool_or(F.col("kind") == "id").alias("_stored_id"),
+        F.bool_or(F.col("kind") == "name").alias("_stored_name"),
+    )
+    candidates = (
+        units.where(F.col("pre").isNull() & F.col("late").isNull())
+        .join(stored_clash, "unit", "left_anti")
+        .select("unit", "ord")
+    )
+    admitted = cut_lineage(admit_in_order(candidates, keys))
+    all_units = units.select("unit", "ord")
+    earlier_id = first_clash_with_admitted(keys, all_units, admitted, "id").withColumn("_earlier_id", F.lit(True))
+    earlier_name = first_clash_with_admitted(keys, all_units, admitted, "name").withColumn(
+        "_earlier_name", F.lit(True)
+    )
+    labelled = (
+        units.join(stored_clash, "unit", "left")
+        .join(earlier_id, "unit", "left")
+        .join(earlier_name, "unit", "left")
+    )
+    rule = F.coalesce(
+        F.col("pre"),
+        F.when(F.col("_stored_id") | F.col("_earlier_id"), "id_exists"),
+        F.col("late"),
+        F.when(F.col("_stored_name") | F.col("_earlier_name"), "name_exists"),
+    )
+    return labelled.select("unit", rule.alias("rule"))

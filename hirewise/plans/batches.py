@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirewise.functions.calendar import in_year
-from hirewise.operators.admission import admit_in_order, first_clash_with_admitted
+from hirewise.operators.admission import decide_units
 from hirewise.operators.lineage import cut_lineage, pin_utc
 from hirewise.operators.ledger import AppendLedger
 from hirewise.plans.reports import quarterly_hires
@@ -71,50 +71,67 @@ def batch_size_check(log: DataFrame, lo: int = BATCH_LO, hi: int = BATCH_HI) ->
     return parsed.select("batch_id", "route", rule.alias("rule"), "records").where(F.col("rule").isNotNull())
 
 
+@dataclass
+class RouteUnits:
+    """A route's batches prepared for deciding."""
+
+    units: DataFrame  # batch_id, route, received_at, records, pre, late
+    typed: DataFrame  # batch_id, pos, bad, then the stored table's columns
+    keys: DataFrame  # batch_id, kind, key (for batches that pass the checks before id_exists)
+    stored_keys: DataFrame  # kind, key
+
+
 @dataclass
 class RouteDecision:
     """Decisions of one route and the records its accepted batches insert."""
 
     decisions: DataFrame  # batch_id, route, received_at, accepted, rule, records, inserted
-    inserted_rows: DataFrame  # batch_id plus the stored table's columns
+    inserted_rows: DataFrame  # batch_id, pos, then the stored table's columns
 
 
-def decide_route(log: DataFrame, stored: DataFrame, route: str, lo: int = BATCH_LO, hi: int = BATCH_HI) -> RouteDecision:
-    """Decide every distinct batch of one route against ``stored`` and earlier accepted batches."""
+def key_structs(id_col: str, name_col: str | None):
+    parts = [F.struct(F.lit("id").alias("kind"), F.col(id_col).cast("string").alias("key"))]
+    if name_col:
+        parts.append(F.struct(F.lit("name").alias("kind"), F.col(name_col).alias("key")))
+    return F.array(*parts)
+
+
+def stored_key_table(stored: DataFrame, name_col: str | None) -> DataFrame:
+    keys = stored.select(F.lit("id").alias("kind"), F.col("id").cast("string").alias("key"))
+    if name_col:
+        keys = keys.unionByName(
+            stored.where(F.col(name_col).isNotNull()).select(F.lit("name").alias("kind"), F.col(name_col).alias("key"))
+        )
+    return keys
+
+
+def route_units(log: DataFrame, stored: DataFrame, route: str, lo: int = BATCH_LO, hi: int = BATCH_HI) -> RouteUnits:
+    """Checks of each batch on its own, its typed records and the keys it would claim."""
     name_field = ROUTE_NAME_FIELD.get(route)
     batches = parse_bodies(distinct_batches(log).where(F.col("route") == route))
-    batches = batches.withColumn("ord", F.struct("received_at", "batch_id")).withColumn(
-        "pre", F.coalesce(F.col("shape"), size_rule(F.col("records"), lo, hi))
-    )
-    # Elements of well-formed batches only: each holds at most `hi` records.
+    batches = batches.withColumn("pre", F.coalesce(F.col("shape"), size_rule(F.col("records"), lo, hi)))
+    # Elements of well-formed batches only: each batch holds at most `hi` records.
     el = (
         elements(batches.where(F.col("pre").isNull()))
         .withColumn("violations", violations_column(F.col("route")))
         .select("batch_id", "pos", "el", "kind", "violations")
     )
     typed = cut_lineage(
-        el.select(
-            "batch_id",
-            "pos",
-            (F.size("violations") > 0).alias("bad"),
-            *typed_record(route),
-        )
+        el.select("batch_id", "pos", (F.size("violations") > 0).alias("bad"), *typed_record(route))
+    )
+    name_aggs = (
+        [F.count(F.col(name_field)).alias("n_names"), F.count_distinct(F.col(name_field)).alias("n_distinct_names")]
+        if name_field
+        else []
     )
     per_batch = typed.groupBy("batch_id").agg(
         F.bool_or("bad").alias("invalid"),
         F.count(F.lit(1)).alias("n"),
         F.count_distinct("id").alias("n_ids"),
-        *(
-            [F.count(F.col(name_field)).alias("n_names"),
-             F.count_distinct(F.col(name_field)).alias("n_distinct_names")]
-            if name_field
-            else []
-        ),
-    )
-    repeated_name = (
-        F.when(F.col("n_names") > F.col("n_distinct_names"), "repeated_name") if name_field else F.lit(None)
+        *name_aggs,
     )
-    units = (
+    late = F.when(F.col("n_names") > F.col("n_distinct_names"), "repeated_name") if name_field else F.lit(None)
+    units = cut_lineage(
         batches.join(per_batch, "batch_id", "left")
         .withColumn(
             "pre",
@@ -124,75 +141,39 @@ def decide_route(log: DataFrame, stored: DataFrame, route: str, lo: int = BATCH_
                 F.when(F.col("n_ids") < F.col("n"), "repeated_id"),
             ),
         )
-        .withColumn("repeated_name", repeated_name.cast("string"))
-        .select("batch_id", "route", "received_at", "records", "ord", "pre", "repeated_name")
+        .withColumn("late", late.cast("string"))
+        .select("batch_id", "route", "received_at", "records", "pre", "late")
     )
-    units = cut_lineage(units)
-
-    # Keys a batch would claim, for batches that passed the checks before id_exists.
     clean = units.where(F.col("pre").isNull()).select("batch_id")
-    key_parts = [F.struct(F.lit("id").alias("kind"), F.col("id").cast("string").alias("key"))]
-    if name_field:
-        key_parts.append(F.struct(F.lit("name").alias("kind"), F.col(name_field).alias("key")))
     keys = (
         typed.join(clean, "batch_id", "left_semi")
-        .select(F.col("batch_id").alias("unit"), F.inline(F.array(*key_parts)))
+        .select("batch_id", F.inline(key_structs("id", name_field)))
         .where(F.col("key").isNotNull())
     )
-    stored_keys = stored.select(F.lit("id").alias("kind"), F.col("id").cast("string").alias("key"))
-    if name_field:
-        stored_keys = stored_keys.unionByName(
-            stored.where(F.col(name_field).isNotNull()).select(
-                F.lit("name").alias("kind"), F.col(name_field).alias("key")
-            )
-        )
-    stored_clash = keys.join(stored_keys, ["kind", "key"], "left_semi").groupBy("unit").agg(
-        F.bool_or(F.col("kind") == "id").alias("stored_id"),
-        F.bool_or(F.col("kind") == "name").alias("stored_name"),
-    )
-    unit_ord = units.select(F.col("batch_id").alias("unit"), "ord", "pre", "repeated_name")
-    candidates = (
-        unit_ord.where(F.col("pre").isNull() & F.col("repeated_name").isNull())
-        .join(stored_clash, "unit", "left_anti")
-        .select("unit", "ord")
-    )
-    admitted = cut_lineage(admit_in_order(candidates, keys))
-    all_units = unit_ord.select("unit", "ord")
-    earlier_id = first_clash_with_admitted(keys, all_units, admitted, "id").withColumn("earlier_id", F.lit(True))
-    labelled = (
-        unit_ord.join(stored_clash, "unit", "left")
-        .join(earlier_id, "unit", "left")
-    )
-    if name_field:
-        earlier_name = first_clash_with_admitted(keys, all_units, admitted, "name").withColumn(
-            "earlier_name", F.lit(True)
-        )
-        labelled = labelled.join(earlier_name, "unit", "left")
-    else:
-        labelled = labelled.withColumn("earlier_name", F.lit(None).cast("boolean"))
-    rule = F.coalesce(
-        F.col("pre"),
-        F.when(F.col("stored_id") | F.col("earlier_id"), "id_exists"),
-        F.col("repeated_name"),
-        F.when(F.col("stored_name") | F.col("earlier_name"), "name_exists"),
+    return RouteUnits(units, typed, keys, stored_key_table(stored, name_field))
+
+
+def decide_route(log: DataFrame, stored: DataFrame, route: str, lo: int = BATCH_LO, hi: int = BATCH_HI) -> RouteDecision:
+    """Decide every distinct batch of one route against ``stored`` and earlier accepted batches."""
+    ru = route_units(log, stored, route, lo, hi)
+    units = ru.units.select(
+        F.col("batch_id").alias("unit"), F.struct("received_at", "batch_id").alias("ord"), "pre", "late"
     )
-    decided = labelled.select(F.col("unit").alias("batch_id"), rule.alias("rule"))
-    decisions = (
-        units.join(decided, "batch_id", "inner")
-        .select(
-            "batch_id",
-            "route",
-            "received_at",
-            F.col("rule").isNull().alias("accepted"),
-            "rule",
-            "records",
-            F.when(F.col("rule").isNull(), F.col("records")).otherwise(F.lit(0)).cast("long").alias("inserted"),
-        )
+    keys = ru.keys.withColumnRenamed("batch_id", "unit")
+    decided = decide_units(units, keys, ru.stored_keys).withColumnRenamed("unit", "batch_id")
+    decisions = ru.units.join(decided, "batch_id", "inner").select(
+        "batch_id",
+        "route",
+        "received_at",
+        F.col("rule").isNull().alias("accepted"),
+        "rule",
+        "records",
+        F.when(F.col("rule").isNull(), F.col("records")).otherwise(F.lit(0)).cast("long").alias("inserted"),
     )
+    decisions = cut_lineage(decisions)
     columns = STORED_TABLES[ROUTE_TABLE[route]].columns
-    inserted_rows = typed.join(admitted.select(F.col("unit").alias("batch_id")), "batch_id", "left_semi").select(
-        "batch_id", "pos", *columns
-    )
+    accepted = decisions.where("accepted").select("batch_id")
+    inserted_rows = ru.typed.join(accepted, "batch_id", "left_semi").select("batch_id", "pos", *columns)
     return RouteDecision(decisions, inserted_rows)
 
 

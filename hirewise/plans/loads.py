@@ -12,14 +12,16 @@ Malformed fields load as NULL; the malformed-lines report lists them.
 from __future__ import annotations
 
 import time
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hirewise.operators.admission import admit_in_order
+from hirewise.operators.admission import decide_units
 from hirewise.operators.ids import number_rows
 from hirewise.operators.ledger import AppendLedger
 from hirewise.operators.lineage import cut_lineage, pin_utc
+from hirewise.plans.batches import key_structs, stored_key_table
 from hirewise.sources.landing import FILE_SCHEMAS, lines_of, parse_lines, requested_files
 from hirewise.sources.tables import STORED_TABLES, HiringData, read_table
 
@@ -144,80 +146,100 @@ def unique_name_check(lines: DataFrame, requests: DataFrame, departments: DataFr
     return out
 
 
-def decide_loads(
+@dataclass
+class TableUnits:
+    """A table's load requests prepared for deciding."""
+
+    units: DataFrame  # request_id, file_name, requested_at, rows, pre ('missing_file', 'repeated_key' or NULL)
+    filled: DataFrame  # file rows with ids filled: file_name, line_no, then the stored table's columns
+    keys: DataFrame  # request_id, kind, key (for requests whose pre is NULL)
+    stored_keys: DataFrame  # kind, key
+
+
+def table_units(
     requests: DataFrame,
     landing_files: DataFrame,
     lines: DataFrame,
     stored: DataFrame,
     table: str,
     more_ids: list[DataFrame] | None = None,
-) -> tuple[DataFrame, DataFrame]:
-    """Decide every request of ``table``; returns (decisions, rows of loaded requests).
+) -> TableUnits:
+    """Per-file checks of every request of ``table`` and the keys each would claim.
 
-    decisions: request_id, file_name, requested_at, status, inserted.
-    rows: request_id plus the stored table's columns.
+    Checks are per file, the same for every request of a file, and run as
+    aggregations over (file, key), so one very large file is spread over
+    many tasks.
     """
     name_col = NAME_COLUMN.get(table)
     reqs = requests.where(F.col("table_name") == table).select("request_id", "file_name", "requested_at")
     present = landing_files.select("file_name").distinct().withColumn("_present", F.lit(True))
-    reqs = reqs.join(present, "file_name", "left")
     filled = cut_lineage(with_assigned_ids(scan_files(lines, requests, table), stored, *(more_ids or [])))
-
-    # Per-file checks: the same for every request of a file.
-    per_file = filled.groupBy("file_name").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count_distinct("id").alias("ids"),
-        *([F.count(F.col(name_col)).alias("names"), F.count_distinct(F.col(name_col)).alias("distinct_names")]
-          if name_col else []),
+    name_aggs = (
+        [F.count(F.col(name_col)).alias("names"), F.count_distinct(F.col(name_col)).alias("distinct_names")]
+        if name_col
+        else []
     )
-    file_flags = per_file.select(
-        "file_name",
-        "rows",
-        ((F.col("ids") < F.col("rows")) | (
-            (F.col("distinct_names") < F.col("names")) if name_col else F.lit(False)
-        )).alias("repeats"),
+    per_file = filled.groupBy("file_name").agg(
+        F.count(F.lit(1)).alias("rows"), F.count_distinct("id").alias("ids"), *name_aggs
     )
-    key_parts = [F.struct(F.lit("id").alias("kind"), F.col("id").cast("string").alias("key"))]
-    stored_keys = stored.select(F.lit("id").alias("kind"), F.col("id").cast("string").alias("key"))
+    repeats = F.col("ids") < F.col("rows")
     if name_col:
-        key_parts.append(F.struct(F.lit("name").alias("kind"), F.col(name_col).alias("key")))
-        stored_keys = stored_keys.unionByName(
-            stored.where(F.col(name_col).isNotNull()).select(F.lit("name").alias("kind"), F.col(name_col).alias("key"))
+        repeats = repeats | (F.col("distinct_names") < F.col("names"))
+    file_flags = per_file.select("file_name", "rows", repeats.alias("_repeats"))
+    units = cut_lineage(
+        reqs.join(present, "file_name", "left")
+        .join(file_flags, "file_name", "left")
+        .select(
+            "request_id",
+            "file_name",
+            "requested_at",
+            F.coalesce(F.col("rows"), F.lit(0)).alias("rows"),
+            F.when(F.col("_present").isNull(), "missing_file")
+            .when(F.coalesce(F.col("_repeats"), F.lit(False)), "repeated_key")
+            .alias("pre"),
         )
-    file_keys = filled.select("file_name", F.inline(F.array(*key_parts))).where(F.col("key").isNotNull())
-    clashing_files = file_keys.join(stored_keys, ["kind", "key"], "left_semi").select("file_name").distinct()
+    )
+    file_keys = filled.select("file_name", F.inline(key_structs("id", name_col))).where(F.col("key").isNotNull())
+    clean = units.where(F.col("pre").isNull()).select("request_id", "file_name")
+    keys = file_keys.join(clean, "file_name", "inner").select("request_id", "kind", "key")
+    return TableUnits(units, filled, keys, stored_key_table(stored, name_col))
+
 
-    units = (
-        reqs.join(file_flags, "file_name", "left")
-        .join(clashing_files.withColumn("_clash", F.lit(True)), "file_name", "left")
-        .withColumn("ord", F.struct("requested_at", "request_id"))
+def decide_loads(
+    requests: DataFrame,
+    landing_files: DataFrame,
+    lines: DataFrame,
+    stored: DataFrame,
+    table: str,
+    more_ids: list[DataFrame] | None = None,
+) -> tuple[DataFrame, DataFrame]:
+    """Decide every request of ``table``; returns (decisions, rows of loaded requests).
+
+    decisions: request_id, file_name, requested_at, status, inserted.
+    rows: request_id plus the stored table's columns.
+    """
+    tu = table_units(requests, landing_files, lines, stored, table, more_ids)
+    units = tu.units.select(
+        F.col("request_id").alias("unit"),
+        F.struct("requested_at", "request_id").alias("ord"),
+        "pre",
+        F.lit(None).cast("string").alias("late"),
     )
-    units = cut_lineage(units)
-    candidates = units.where(
-        F.col("_present") & ~F.coalesce(F.col("repeats"), F.lit(False)) & F.col("_clash").isNull()
-    ).select(F.col("request_id").alias("unit"), "ord")
-    keys = file_keys.join(
-        candidates.join(units.select(F.col("request_id").alias("unit"), "file_name"), "unit").select("unit", "file_name"),
-        "file_name",
-        "inner",
-    ).select("unit", "kind", "key")
-    admitted = cut_lineage(admit_in_order(candidates, keys)).select(F.col("unit").alias("request_id"))
+    decided = decide_units(units, tu.keys.withColumnRenamed("request_id", "unit"), tu.stored_keys)
     status = (
-        F.when(F.col("_present").isNull(), "missing_file")
-        .when(F.col("_loaded").isNotNull(), "loaded")
-        .otherwise("rejected")
+        F.when(F.col("pre") == "missing_file", "missing_file").when(F.col("rule").isNull(), "loaded").otherwise("rejected")
     )
-    decisions = units.join(admitted.withColumn("_loaded", F.lit(True)), "request_id", "left").select(
-        "request_id",
-        "file_name",
-        "requested_at",
-        status.alias("status"),
-        F.when(status == "loaded", F.coalesce(F.col("rows"), F.lit(0))).otherwise(F.lit(0)).cast("long").alias(
-            "inserted"
-        ),
+    decisions = cut_lineage(
+        tu.units.join(decided.withColumnRenamed("unit", "request_id"), "request_id", "inner").select(
+            "request_id",
+            "file_name",
+            "requested_at",
+            status.alias("status"),
+            F.when(status == "loaded", F.col("rows")).otherwise(F.lit(0)).cast("long").alias("inserted"),
+        )
     )
-    loaded_files = units.join(admitted, "request_id", "inner").select("request_id", "file_name")
-    rows = filled.join(loaded_files, "file_name", "inner").select("request_id", *STORED_TABLES[table].columns)
+    loaded_files = decisions.where(F.col("status") == "loaded").select("request_id", "file_name")
+    rows = tu.filled.join(loaded_files, "file_name", "inner").select("request_id", *STORED_TABLES[table].columns)
     return decisions, rows
 
 
