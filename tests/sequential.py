@@ -278,3 +278,75 @@ def decide_loads(data_dir: str, table: str):
             ids.update(rid)
             names.update(rnames)
     return out
+
+
+def replay(data_dir: str, lo: int = 1, hi: int = 1000):
+    """{table: (row_count, loads, batches)} applying loads and batches interleaved in time."""
+    tables = {t: read(f"{data_dir}/{t}.parquet") for t in FILE_FIELDS}
+    ids = {t: {r["id"] for r in rows} for t, rows in tables.items()}
+    name_of = {"departments": "department", "jobs": "job"}
+    names = {t: {r[name_of[t]] for r in rows if r[name_of[t]] is not None} if t in name_of else set()
+             for t, rows in tables.items()}
+    count = {t: len(rows) for t, rows in tables.items()}
+    loads = {t: 0 for t in tables}
+    accepted_batches = {t: 0 for t in tables}
+    files = {t: file_rows(data_dir, t) for t in FILE_FIELDS}
+    present = {r["file_name"] for r in read(f"{data_dir}/landing_files.parquet")}
+    requests = read(f"{data_dir}/load_requests.parquet")
+    seen, log = set(), []
+    for r in read(f"{data_dir}/batch_requests.parquet"):
+        if r["batch_id"] not in seen:
+            seen.add(r["batch_id"])
+            log.append(r)
+    batch_ids = []
+    for b in log:
+        ok, v = parse_body(b["body"])
+        if ok and isinstance(v, list):
+            batch_ids += [as_int(e.get("id")) for e in v if isinstance(e, dict) and as_int(e.get("id")) is not None]
+    top = max([i for s in ids.values() for i in s if i is not None]
+              + [v[0] for fs in files.values() for rows in fs.values() for _, v in rows if v[0] is not None]
+              + batch_ids + [0])
+    assigned = {}
+    for t in FILE_FIELDS:
+        for f in sorted(files[t]):
+            for n, v in files[t][f]:
+                if v[0] is None:
+                    top += 1
+                    assigned[(t, f, n)] = top
+    events = [((r["requested_at"], 0, r["request_id"]), "load", r) for r in requests]
+    events += [((b["received_at"], 1, b["batch_id"]), "batch", b) for b in log]
+    for _, kind_, e in sorted(events, key=lambda x: x[0]):
+        if kind_ == "load":
+            t = e["table_name"]
+            if t not in FILE_FIELDS or e["file_name"] not in present:
+                continue
+            rows = files[t].get(e["file_name"], [])
+            rid = [v[0] if v[0] is not None else assigned[(t, e["file_name"], n)] for n, v in rows]
+            rnames = [v[1] for _, v in rows if v[1] is not None] if t in name_of else []
+            if (len(set(rid)) < len(rid) or len(set(rnames)) < len(rnames)
+                    or any(i in ids[t] for i in rid) or any(x in names[t] for x in rnames)):
+                continue
+            ids[t].update(rid)
+            names[t].update(rnames)
+            count[t] += len(rows)
+            loads[t] += 1
+        else:
+            route = e["route"]
+            if route not in ROUTES:
+                continue
+            t = TABLE[route]
+            ok, v = parse_body(e["body"])
+            if not ok or not isinstance(v, list) or not (lo <= len(v) <= hi):
+                continue
+            if any(not isinstance(x, dict) or any(field_rule(x, f, ty) for f, ty in ROUTES[route]) for x in v):
+                continue
+            bid = [as_int(x["id"]) for x in v]
+            bnames = [x[NAME[route]] for x in v] if route in NAME else []
+            if (len(set(bid)) < len(bid) or any(i in ids[t] for i in bid)
+                    or len(set(bnames)) < len(bnames) or any(x in names[t] for x in bnames)):
+                continue
+            ids[t].update(bid)
+            names[t].update(bnames)
+            count[t] += len(v)
+            accepted_batches[t] += 1
+    return {t: (count[t], loads[t], accepted_batches[t]) for t in FILE_FIELDS}
