@@ -37,11 +37,9 @@ def admit_in_order(candidates: DataFrame, keys: DataFrame, max_rounds: int = 10_
     edges = keys.join(candidates, "unit", "inner").select("unit", "ord", "kind", "key")
     sharing = edges.groupBy("kind", "key").agg(F.count(F.lit(1)).alias("_claims"))
     contested_keys = sharing.where(F.col("_claims") > 1).select("kind", "key")
-    contested_edges = edges.join(contested_keys, ["kind", "key"], "left_semi")
-    contested_units = contested_edges.select("unit").distinct()
-
+    remaining = cut_lineage(edges.join(contested_keys, ["kind", "key"], "left_semi"))
+    contested_units = remaining.select("unit").distinct()
     admitted = candidates.join(contested_units, "unit", "left_anti").select("unit", "ord")
-    remaining = cut_lineage(contested_edges)
     rounds = 0
     while not remaining.isEmpty():
         rounds += 1
@@ -50,15 +48,17 @@ def admit_in_order(candidates: DataFrame, keys: DataFrame, max_rounds: int = 10_
         first_on_key = remaining.groupBy("kind", "key").agg(F.min("ord").alias("_first"))
         verdict = (
             remaining.join(first_on_key, ["kind", "key"], "inner")
-            .groupBy("unit", "ord")
+            .groupBy("unit")
             .agg(F.bool_and(F.col("ord") == F.col("_first")).alias("_wins"))
         )
-        winners = cut_lineage(verdict.where("_wins").select("unit", "ord"))
-        claimed = remaining.join(winners.select("unit"), "unit", "left_semi").select("kind", "key")
-        losers = remaining.join(claimed, ["kind", "key"], "left_semi").select("unit")
-        decided = winners.select("unit").unionByName(losers)
-        admitted = admitted.unionByName(winners)
-        remaining = cut_lineage(remaining.join(decided, "unit", "left_anti"))
+        won_keys = remaining.join(verdict.where("_wins"), "unit", "left_semi").select("kind", "key")
+        blocked = remaining.join(won_keys, ["kind", "key"], "left_semi").select("unit").distinct()
+        # One checkpoint per round: every remaining edge, marked won / blocked.
+        state = cut_lineage(
+            remaining.join(verdict, "unit", "inner").join(blocked.withColumn("_blocked", F.lit(True)), "unit", "left")
+        )
+        admitted = admitted.unionByName(state.where("_wins").select("unit", "ord").distinct())
+        remaining = state.where(~F.col("_wins") & F.col("_blocked").isNull()).select("unit", "ord", "kind", "key")
     return admitted
 
 

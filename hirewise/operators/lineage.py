@@ -32,3 +32,4 @@ def cut_lineage(df: DataFrame) -> DataFrame:
 def pin_utc(spark: SparkSession) -> None:
     """Read wall-clock input times as UTC, whatever zone the session was started with."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+

@@ -34,8 +34,7 @@ from hirewise.sources.batch_log import (
     elements,
     parse_bodies,
     size_rule,
-    typed_record,
-    violations_column,
+    typed_elements,
 )
 from hirewise.sources.tables import STORED_TABLES, HiringData, read_table
 
@@ -55,10 +54,14 @@ def batch_records(log: DataFrame) -> DataFrame:
 
 def validate_batch_records(log: DataFrame) -> DataFrame:
     """Every field-level violation of elements of known routes: (batch_id, route, pos, field, rule)."""
-    el = elements(parse_bodies(distinct_batches(log))).where(F.col("route").isin(list(ROUTE_FIELDS)))
-    return el.select("batch_id", "route", "pos", F.inline(violations_column(F.col("route")))).select(
-        "batch_id", "route", "pos", "field", "rule"
-    )
+    out = None
+    for route in ROUTE_FIELDS:
+        el = elements(parse_bodies(distinct_batches(log.where(F.col("route") == route))))
+        part = typed_elements(el, route, ["batch_id", "route", "pos"]).select(
+            "batch_id", "route", "pos", F.inline("violations")
+        )
+        out = part if out is None else out.unionByName(part)
+    return out.select("batch_id", "route", "pos", "field", "rule")
 
 
 def batch_size_check(log: DataFrame, lo: int = BATCH_LO, hi: int = BATCH_HI) -> DataFrame:
@@ -108,16 +111,17 @@ def stored_key_table(stored: DataFrame, name_col: str | None) -> DataFrame:
 def route_units(log: DataFrame, stored: DataFrame, route: str, lo: int = BATCH_LO, hi: int = BATCH_HI) -> RouteUnits:
     """Checks of each batch on its own, its typed records and the keys it would claim."""
     name_field = ROUTE_NAME_FIELD.get(route)
-    batches = parse_bodies(distinct_batches(log).where(F.col("route") == route))
+    # Copies of a batch are identical rows, so filtering by route before dropping copies is safe.
+    batches = parse_bodies(distinct_batches(log.where(F.col("route") == route)))
     batches = batches.withColumn("pre", F.coalesce(F.col("shape"), size_rule(F.col("records"), lo, hi)))
     # Elements of well-formed batches only: each batch holds at most `hi` records.
-    el = (
-        elements(batches.where(F.col("pre").isNull()))
-        .withColumn("violations", violations_column(F.col("route")))
-        .select("batch_id", "pos", "el", "kind", "violations")
-    )
+    el = elements(batches.where(F.col("pre").isNull()))
+    columns = STORED_TABLES[ROUTE_TABLE[route]].columns
     typed = cut_lineage(
-        el.select("batch_id", "pos", (F.size("violations") > 0).alias("bad"), *typed_record(route))
+        typed_elements(el, route, ["batch_id", "pos"]).select(
+            "batch_id", "pos", (F.size("violations") > 0).alias("bad"),
+            *[F.col(f).alias(c) for (f, _), c in zip(ROUTE_FIELDS[route], columns)],
+        )
     )
     name_aggs = (
         [F.count(F.col(name_field)).alias("n_names"), F.count_distinct(F.col(name_field)).alias("n_distinct_names")]

@@ -71,8 +71,11 @@ def _above_mean(counts: DataFrame, departments: DataFrame, partition: list[str])
     # The mean is taken over the aggregated counts and joined back as a broadcast
     # scalar (one row per year at most); the counts' shuffle is reused for both sides.
     scored = attach_group_stat(counts, partition, F.avg("hired").alias("mean"))
-    d = departments.select(F.col("id").alias("department_id"), "department")
-    return scored.where(F.col("hired") > F.col("mean")).join(d, "department_id", "inner")
+    d = departments.select(F.col("id").alias("_dim_id"), "department")
+    # A null-safe key match (dimension ids are never NULL) infers no extra filter
+    # on one branch of the counts, so both branches share one shuffle of the fact.
+    above = scored.where(F.col("hired") > F.col("mean"))
+    return above.join(d, above["department_id"].eqNullSafe(d["_dim_id"]), "inner").drop("_dim_id")
 
 
 def departments_above_average(hires: DataFrame, departments: DataFrame, year: int = 2021) -> DataFrame:

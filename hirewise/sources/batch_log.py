@@ -77,47 +77,49 @@ def field_value(el: Column, field: str) -> Column:
     return F.try_variant_get(el, f"$.{field}", "variant")
 
 
-def field_rule(el: Column, kind: Column, field: str, typ: str) -> Column:
-    """Violation of one required field, or NULL when it coerces."""
-    v = field_value(el, field)
-    vkind = json_kind(v)
+def _typed_value(v: Column, k: Column, typ: str) -> Column:
     if typ == "integer":
-        ok = json_integer(v, vkind).isNotNull()
-        bad = "not_integer"
-    elif typ == "string":
-        ok = vkind == "string"
-        bad = "not_string"
-    else:
-        ok = json_timestamp(v, vkind).isNotNull()
-        bad = "not_timestamp"
-    return F.when(v.isNull(), "missing").when(vkind == "null", "null").when(~ok, bad)
-
-
-def violations_column(route: Column) -> Column:
-    """array<struct<field, rule>> of an element's violations under its route's schema."""
-    el, kind = F.col("el"), F.col("kind")
-    per_route = None
-    for name, fields in ROUTE_FIELDS.items():
-        checks = F.array(*[
-            F.struct(F.lit(f).alias("field"), field_rule(el, kind, f, t).alias("rule")) for f, t in fields
-        ])
-        not_object = F.array(F.struct(F.lit(None).cast("string").alias("field"), F.lit("not_object").alias("rule")))
-        found = F.when(kind != "object", not_object).otherwise(F.filter(checks, lambda c: c["rule"].isNotNull()))
-        per_route = (F.when(route == name, found) if per_route is None else per_route.when(route == name, found))
-    return per_route
-
-
-def typed_record(route: str) -> list[Column]:
-    """Stored columns of a valid element of ``route``."""
-    el = F.col("el")
-    out = []
-    for field, typ in ROUTE_FIELDS[route]:
-        v = field_value(el, field)
-        k = json_kind(v)
-        if typ == "integer":
-            out.append(json_integer(v, k).alias(field))
-        elif typ == "string":
-            out.append(F.when(k == "string", F.try_variant_get(v, "$", "string")).alias(field))
-        else:
-            out.append(json_timestamp(v, k).alias(field))
-    return out
+        return json_integer(v, k)
+    if typ == "string":
+        return F.when(k == "string", F.try_variant_get(v, "$", "string"))
+    return json_timestamp(v, k)
+
+
+_BAD = {"integer": "not_integer", "string": "not_string", "timestamp": "not_timestamp"}
+
+
+def typed_elements(el: DataFrame, route: str, keep: list[str]) -> DataFrame:
+    """Elements of one route with their typed fields and ``violations``.
+
+    Staged projections (field variants, then their JSON kinds, then typed
+    values and rules) keep every generated expression small.
+    ``violations`` is array<struct<field, rule>>, empty for a valid record.
+    """
+    fields = ROUTE_FIELDS[route]
+    staged = el.select(*keep, "kind", *[field_value(F.col("el"), f).alias(f"_v_{f}") for f, _ in fields])
+    staged = staged.select(
+        *keep, "kind",
+        *[F.col(f"_v_{f}") for f, _ in fields],
+        *[json_kind(F.col(f"_v_{f}")).alias(f"_k_{f}") for f, _ in fields],
+    )
+    staged = staged.select(
+        *keep, "kind",
+        *[F.col(f"_v_{f}") for f, _ in fields],
+        *[F.col(f"_k_{f}") for f, _ in fields],
+        *[_typed_value(F.col(f"_v_{f}"), F.col(f"_k_{f}"), t).alias(f) for f, t in fields],
+    )
+    checks = F.array(*[
+        F.struct(
+            F.lit(f).alias("field"),
+            F.when(F.col(f"_v_{f}").isNull(), "missing")
+            .when(F.col(f"_k_{f}") == "null", "null")
+            .when(F.col(f).isNull(), _BAD[t])
+            .alias("rule"),
+        )
+        for f, t in fields
+    ])
+    not_object = F.array(F.struct(F.lit(None).cast("string").alias("field"), F.lit("not_object").alias("rule")))
+    violations = F.when(F.col("kind") != "object", not_object).otherwise(
+        F.filter(checks, lambda c: c["rule"].isNotNull())
+    )
+    return staged.select(*keep, "kind", *[f for f, _ in fields], violations.alias("violations"))
