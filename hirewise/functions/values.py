@@ -68,34 +68,36 @@ def timestamp_text(text: Column, keep_wall_clock: bool) -> Column:
     dropped and the written time kept; otherwise the time is converted to UTC
     wall-clock by subtracting the offset. NULL when the text does not match or
     names no real date or time.
-    """
-    def part(i: int) -> Column:
-        return F.regexp_extract(text, TIMESTAMP_TEXT, i)
 
+    One full-pattern match validates the shape; the fixed-width parts are
+    then cut out by position.
+    """
     matched = F.regexp_like(text, F.lit(TIMESTAMP_TEXT))
-    has_time = part(4) != ""
-    seconds = F.concat(part(6), F.when(part(7) != "", F.substring(part(7), 1, 7)).otherwise(F.lit(""))).try_cast(
-        "decimal(8,6)"
-    )
+    has_time = F.length(text) >= 19
+    has_time = has_time & F.substring(text, 11, 1).isin("T", " ")
+
+    def num(pos: int, width: int) -> Column:
+        return F.substring(text, pos, width).try_cast("int")
+
+    fraction = F.regexp_extract(text, r"^.{19}(\.\d{1,6})", 1)
+    seconds = F.concat(F.substring(text, 18, 2), fraction).try_cast("decimal(8,6)")
     local = F.call_function(
         "try_make_timestamp_ntz",
-        part(1).try_cast("int"),
-        part(2).try_cast("int"),
-        part(3).try_cast("int"),
-        F.when(has_time, part(4).try_cast("int")).otherwise(F.lit(0)),
-        F.when(has_time, part(5).try_cast("int")).otherwise(F.lit(0)),
+        num(1, 4),
+        num(6, 2),
+        num(9, 2),
+        F.when(has_time, num(12, 2)).otherwise(F.lit(0)),
+        F.when(has_time, num(15, 2)).otherwise(F.lit(0)),
         F.when(has_time, seconds).otherwise(F.lit(0).cast("decimal(8,6)")),
     )
     if keep_wall_clock:
         return F.when(matched, local)
-    zone = part(8)
+    zone = F.regexp_extract(text, r"(Z|[+-]\d{2}:\d{2})$", 1)
     sign = F.when(F.substring(zone, 1, 1) == "-", F.lit(-1)).otherwise(F.lit(1))
-    offset_minutes = F.when((zone == "") | (zone == "Z"), F.lit(0)).otherwise(
-        sign * (F.substring(zone, 2, 2).cast("int") * 60 + F.substring(zone, 5, 2).cast("int"))
-    )
-    valid_zone = (zone == "") | (zone == "Z") | (
-        (F.substring(zone, 2, 2).try_cast("int") <= 18) & (F.substring(zone, 5, 2).try_cast("int") < 60)
-    )
+    zh = F.substring(zone, 2, 2).try_cast("int")
+    zm = F.substring(zone, 5, 2).try_cast("int")
+    offset_minutes = F.when((zone == "") | (zone == "Z"), F.lit(0)).otherwise(sign * (zh * 60 + zm))
+    valid_zone = (zone == "") | (zone == "Z") | ((zh <= 18) & (zm < 60))
     utc = F.try_subtract(local, F.make_dt_interval(F.lit(0), F.lit(0), offset_minutes, F.lit(0)))
     return F.when(matched & valid_zone, utc)
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hirewise.operators.partitioning import by_key
 from hirewise.functions.values import json_integer, json_kind, json_timestamp
 
 # Record fields by route, with the stored type each must coerce to.
@@ -38,7 +39,8 @@ def allow_duplicate_json_keys(spark) -> None:
 
 def distinct_batches(log: DataFrame) -> DataFrame:
     """One row per batch_id; the log may hold a call twice as identical rows."""
-    return log.select("batch_id", "route", "received_at", "body").dropDuplicates(["batch_id"])
+    rows = log.select("batch_id", "route", "received_at", "body")
+    return by_key(rows, "batch_id").dropDuplicates(["batch_id"])
 
 
 def parse_bodies(batches: DataFrame) -> DataFrame:

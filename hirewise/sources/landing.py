@@ -26,6 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hirewise.functions.values import int32_text, timestamp_text
+from hirewise.operators.partitioning import spread
 
 # One field per match, each preceded by a comma (the line gets one in front):
 # a double-quoted field (quotes doubled inside) or a run of non-commas. Every
@@ -82,7 +83,9 @@ def parse_lines(lines: DataFrame, table: str, keep: list[str] | None = None) ->
     base = ["file_name", "line_no", "line", *keep]
     # Staged projections keep each generated expression small: split once,
     # unquote each field once, type each field once, then flag.
-    fields = lines.where(~is_blank_line(F.col("line"))).select(*base, split_fields(F.col("line")).alias("_f"))
+    fields = spread(lines.where(~is_blank_line(F.col("line")))).select(
+        *base, split_fields(F.col("line")).alias("_f")
+    )
     texts = fields.select(
         *base,
         F.size("_f").alias("n_fields"),
