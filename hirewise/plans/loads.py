@@ -173,7 +173,9 @@ def table_units(
     name_col = NAME_COLUMN.get(table)
     reqs = requests.where(F.col("table_name") == table).select("request_id", "file_name", "requested_at")
     present = landing_files.select("file_name").distinct().withColumn("_present", F.lit(True))
-    filled = cut_lineage(with_assigned_ids(scan_files(lines, requests, table), stored, *(more_ids or [])))
+    # Parse once: id assignment reads the parsed rows three times (ceiling, numbered, kept).
+    parsed = cut_lineage(scan_files(lines, requests, table))
+    filled = cut_lineage(with_assigned_ids(parsed, stored, *(more_ids or [])))
     name_aggs = (
         [F.count(F.col(name_col)).alias("names"), F.count_distinct(F.col(name_col)).alias("distinct_names")]
         if name_col
