@@ -62,23 +62,25 @@ def admit_in_order(candidates: DataFrame, keys: DataFrame, max_rounds: int = 10_
     return admitted
 
 
-def first_clash_with_admitted(keys: DataFrame, units: DataFrame, admitted: DataFrame, kind: str) -> DataFrame:
-    """Units (any, admitted or not) with a ``kind`` key claimed by an admitted unit that comes earlier.
+def clashes_with_admitted(keys: DataFrame, units: DataFrame, admitted: DataFrame) -> DataFrame:
+    """Per unit, whether an id or a name of it was claimed by an earlier admitted unit.
 
     Keys of admitted units are disjoint, so each key maps to at most one
     admitted unit and the join fans out by at most one row per key.
+    Returns (unit, _earlier_id, _earlier_name) for units with a clash.
     """
-    admitted_keys = (
-        keys.where(F.col("kind") == kind)
-        .join(admitted.select("unit", F.col("ord").alias("_owner_ord")), "unit", "inner")
-        .select("key", "_owner_ord")
+    admitted_keys = keys.join(admitted.select("unit", F.col("ord").alias("_owner_ord")), "unit", "inner").select(
+        "kind", "key", "_owner_ord"
     )
-    mine = keys.where(F.col("kind") == kind).join(units.select("unit", "ord"), "unit", "inner")
+    mine = keys.join(units, "unit", "inner")
     return (
-        mine.join(admitted_keys, "key", "inner")
+        mine.join(admitted_keys, ["kind", "key"], "inner")
         .where(F.col("_owner_ord") < F.col("ord"))
-        .select("unit")
-        .distinct()
+        .groupBy("unit")
+        .agg(
+            F.bool_or(F.col("kind") == "id").alias("_earlier_id"),
+            F.bool_or(F.col("kind") == "name").alias("_earlier_name"),
+        )
     )
 
 
@@ -105,16 +107,8 @@ def decide_units(units: DataFrame, keys: DataFrame, stored_keys: DataFrame) -> D
         .select("unit", "ord")
     )
     admitted = cut_lineage(admit_in_order(candidates, keys))
-    all_units = units.select("unit", "ord")
-    earlier_id = first_clash_with_admitted(keys, all_units, admitted, "id").withColumn("_earlier_id", F.lit(True))
-    earlier_name = first_clash_with_admitted(keys, all_units, admitted, "name").withColumn(
-        "_earlier_name", F.lit(True)
-    )
-    labelled = (
-        units.join(stored_clash, "unit", "left")
-        .join(earlier_id, "unit", "left")
-        .join(earlier_name, "unit", "left")
-    )
+    earlier = clashes_with_admitted(keys, units.select("unit", "ord"), admitted)
+    labelled = units.join(stored_clash, "unit", "left").join(earlier, "unit", "left")
     rule = F.coalesce(
         F.col("pre"),
         F.when(F.col("_stored_id") | F.col("_earlier_id"), "id_exists"),
