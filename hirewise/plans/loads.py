@@ -163,18 +163,20 @@ def table_units(
     stored: DataFrame,
     table: str,
     more_ids: list[DataFrame] | None = None,
+    parsed: DataFrame | None = None,
 ) -> TableUnits:
     """Per-file checks of every request of ``table`` and the keys each would claim.
 
     Checks are per file, the same for every request of a file, and run as
     aggregations over (file, key), so one very large file is spread over
-    many tasks.
+    many tasks. ``parsed`` may pass in the table's already parsed file rows.
     """
     name_col = NAME_COLUMN.get(table)
     reqs = requests.where(F.col("table_name") == table).select("request_id", "file_name", "requested_at")
     present = landing_files.select("file_name").distinct().withColumn("_present", F.lit(True))
     # Parse once: id assignment reads the parsed rows three times (ceiling, numbered, kept).
-    parsed = cut_lineage(scan_files(lines, requests, table))
+    if parsed is None:
+        parsed = cut_lineage(scan_files(lines, requests, table))
     filled = cut_lineage(with_assigned_ids(parsed, stored, *(more_ids or [])))
     name_aggs = (
         [F.count(F.col(name_col)).alias("names"), F.count_distinct(F.col(name_col)).alias("distinct_names")]

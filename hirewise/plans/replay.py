@@ -34,13 +34,19 @@ def decide_history(
     """
     pin_utc(requests.sparkSession)
     batch_units = {t: route_units(log, stored[t], TABLE_ROUTE[t]) for t in KNOWN_TABLES}
-    ids_in_use = [stored[t].select("id") for t in KNOWN_TABLES]
-    ids_in_use += [scan_files(lines, requests, t).select("id") for t in KNOWN_TABLES]
-    ids_in_use += [batch_units[t].typed.select("id") for t in KNOWN_TABLES]
+    parsed = {t: cut_lineage(scan_files(lines, requests, t)) for t in KNOWN_TABLES}
+    in_use = [stored[t].select(F.col("id").cast("long").alias("id")) for t in KNOWN_TABLES]
+    in_use += [parsed[t].select(F.col("id").cast("long").alias("id")) for t in KNOWN_TABLES]
+    in_use += [batch_units[t].typed.select(F.col("id").cast("long").alias("id")) for t in KNOWN_TABLES]
+    all_ids = in_use[0]
+    for part in in_use[1:]:
+        all_ids = all_ids.unionByName(part)
+    # One row: the largest id anywhere, the floor for every new CSV id.
+    ceiling = cut_lineage(all_ids.agg(F.max("id").alias("id")))
 
     decisions, rows = None, {}
     for t in KNOWN_TABLES:
-        tu = table_units(requests, landing_files, lines, stored[t], t, more_ids=ids_in_use)
+        tu = table_units(requests, landing_files, lines, stored[t], t, more_ids=[ceiling], parsed=parsed[t])
         bu = batch_units[t]
         load_units = tu.units.select(
             F.concat(F.lit("L"), F.col("request_id").cast("string")).alias("unit"),
