@@ -171,3 +171,23 @@ def test_plans_push_year_bounds_and_scan_fact_once(spark, data_root):
     t = HiringData(spark, data_dir)
     scanned = t.hires.where(F.col("datetime").isNotNull()).select("id")
     assert "ReadSchema: struct<id:bigint,datetime:timestamp_ntz>" in scanned._jdf.queryExecution().executedPlan().toString()
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_report_laws(spark, data_root, folder):
+    data_dir = os.path.join(data_root, folder)
+    t = HiringData(spark, data_dir)
+    from hirewise.functions.calendar import in_year
+    from hirewise.plans import trends
+
+    joined_2021 = reports.hires_enriched(t.hires, t.departments, t.jobs).where(in_year("datetime", 2021)).count()
+    q = reports.run_quarterly_hires(spark, data_dir).agg(F.sum(F.col("Q1") + F.col("Q2") + F.col("Q3") + F.col("Q4")))
+    assert (q.first()[0] or 0) == joined_2021
+    year_rows = t.hires.where(in_year("datetime", 2021)).count()
+    assert (reports.run_hires_per_department(spark, data_dir).agg(F.sum("hired")).first()[0] or 0) == year_rows
+    dated = t.hires.where(F.col("datetime").isNotNull()).count()
+    assert trends.run_monthly_hires_by_department(spark, data_dir).agg(F.sum("hires")).first()[0] == dated
+    assert reports.run_hires_by_year(spark, data_dir).agg(F.sum("hires")).first()[0] == t.hires.count()
+    # Splitting the fact differently changes no report.
+    spread_out = reports.quarterly_hires(t.hires.repartition(5), t.departments, t.jobs).collect()
+    assert spread_out == reports.run_quarterly_hires(spark, data_dir).collect()

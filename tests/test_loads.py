@@ -130,3 +130,20 @@ def test_single_load_raises_distinct_errors(spark, data_root, scratch_dir):
         assert n >= 0
         with pytest.raises(loads.LoadRejectedError):
             loads.load_csv(spark, wh, "jobs", first_jobs_file["file_name"], t.landing_files, t.landing_lines)
+
+
+def test_numbering_does_not_depend_on_input_split(spark):
+    from hirewise.operators.ids import number_rows
+
+    # Made-up rows for the test: a hot file holding most rows, a few small ones.
+    rows = [("hot.csv", i) for i in range(1, 400)] + [(f"f{j}.csv", 1) for j in range(20)]
+    df = spark.createDataFrame(rows, "file_name string, line_no long").withColumn("_top", F.lit(1000).cast("long"))
+
+    def ids(frame):
+        out = number_rows(frame, ["file_name", "line_no"], F.col("_top"))
+        return {(r["file_name"], r["line_no"]): r["new_id"] for r in out.collect()}
+
+    one = ids(df.coalesce(1))
+    many = ids(df.repartition(7))
+    assert one == many
+    assert sorted(one.values()) == list(range(1001, 1001 + len(rows)))
