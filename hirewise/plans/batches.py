@@ -123,15 +123,19 @@ def route_units(log: DataFrame, stored: DataFrame, route: str, lo: int = BATCH_L
             *[F.col(f).alias(c) for (f, _), c in zip(ROUTE_FIELDS[route], columns)],
         )
     )
+    # A batch that passed the size rule holds at most `hi` records, so gathering
+    # its ids (and names) into one list per batch is bounded and needs a single
+    # aggregation, where count_distinct would add an expand and a second one.
     name_aggs = (
-        [F.count(F.col(name_field)).alias("n_names"), F.count_distinct(F.col(name_field)).alias("n_distinct_names")]
+        [F.count(F.col(name_field)).alias("n_names"),
+         F.size(F.array_distinct(F.collect_list(name_field))).alias("n_distinct_names")]
         if name_field
         else []
     )
     per_batch = typed.groupBy("batch_id").agg(
         F.bool_or("bad").alias("invalid"),
         F.count(F.lit(1)).alias("n"),
-        F.count_distinct("id").alias("n_ids"),
+        F.size(F.array_distinct(F.collect_list("id"))).alias("n_ids"),
         *name_aggs,
     )
     late = F.when(F.col("n_names") > F.col("n_distinct_names"), "repeated_name") if name_field else F.lit(None)
