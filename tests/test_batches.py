@@ -97,3 +97,41 @@ def test_batch_records_kinds_and_keys(spark):
     got = [(r["pos"], r["kind"], r["keys"]) for r in batches.batch_records(log).orderBy("pos").collect()]
     assert got == [(0, "object", ["a", "b"]), (1, "array", None), (2, "string", None), (3, "number", None),
                    (4, "boolean", None), (5, "null", None)]
+
+
+def test_job_batches_in_order(spark):
+    import datetime as dt
+
+    jobs = spark.createDataFrame([(1, "Analyst"), (2, "Builder"), (3, "Unused")], "id long, job string")
+    # Made-up request bodies for the test, applied in this order.
+    bodies = [
+        '[{"id":10,"job":"a","extra":1}]',
+        '[{"id":"11","job":"b"},{"id":12.0,"job":""}]',
+        '[{"id":13.5,"job":"c"}]',
+        '[{"id":14,"job":5}]',
+        '[{"id":15,"job":"d"},{"id":16}]',
+        '[{"id":17,"job":null}]',
+        "[]",
+        '{"id":18,"job":"e"}',
+        "[{",
+        '[{"id":19,"job":"f"},{"id":19,"job":"g"}]',
+        '[{"id":1,"job":"h"}]',
+        '[{"id":20,"job":"Analyst"}]',
+        '[{"id":21,"job":"analyst"}]',
+        '[{"id":10,"job":"i"},{"id":22,"job":"j"}]',
+        '[{"id":22,"job":"k"}]',
+    ]
+    start = dt.datetime(2024, 1, 1)
+    log = spark.createDataFrame(
+        [(i + 1, "jobs", start + dt.timedelta(minutes=i), b) for i, b in enumerate(bodies)],
+        "batch_id long, route string, received_at timestamp, body string",
+    )
+    d = batches.decide_route(log, jobs, "jobs")
+    got = {r["batch_id"]: r["rule"] for r in d.decisions.collect()}
+    assert got == {
+        1: None, 2: None, 3: "invalid_record", 4: "invalid_record", 5: "invalid_record", 6: "invalid_record",
+        7: "size", 8: "not_array", 9: "not_json", 10: "repeated_id", 11: "id_exists", 12: "name_exists",
+        13: None, 14: "id_exists", 15: None,
+    }
+    rows = sorted(tuple(r) for r in d.inserted_rows.select("id", "job").collect())
+    assert rows == [(10, "a"), (11, "b"), (12, ""), (21, "analyst"), (22, "k")]
