@@ -34,7 +34,7 @@ from hirewise.operators.partitioning import by_key
 WINDOW = 35
 #: Words in the phrase that is picked from each window.
 PHRASE = 8
-SHARD_BYTES = 8_000_000
+SHARD_BYTES = 6_000_000
 
 
 def deal_into_shards(docs: DataFrame, shard_bytes: int = SHARD_BYTES) -> DataFrame:

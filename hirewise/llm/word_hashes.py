@@ -13,7 +13,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Texts are worked on in pieces of about this many bytes, so arrays stay small.
-PIECE_BYTES = 2_000_000
+PIECE_BYTES = 1_000_000
 
 _BYTE_BASE, _WORD_BASE = 0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93
 _powers: dict[int, np.ndarray] = {}
@@ -21,7 +21,7 @@ _powers: dict[int, np.ndarray] = {}
 
 def _power(base: int, n: int) -> np.ndarray:
     """base ** 0 .. base ** (n - 1), modulo 2 ** 64."""
-    if len(_powers.get(base, ())) < n:
+    if base not in _powers or len(_powers[base]) < n:
         values = np.full(max(n, 1 << 16), base, dtype=np.uint64)
         values[0] = 1
         _powers[base] = np.multiply.accumulate(values)
