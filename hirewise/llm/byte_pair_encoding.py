@@ -28,7 +28,9 @@ from hirewise.llm.columns import add_columns, texts_of
 
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 #: Words per recursive query, and words whose ids a worker remembers.
-WORDS_PER_QUERY, REMEMBERED = 50_000, 400_000
+WORDS_PER_QUERY, REMEMBERED = 20_000, 350_000
+#: Lists of ids that are decoded by one query.
+DECODED_AT_ONCE = 128
 #: The query rewrites a word once per merge, so longer words (in bytes) are merged through a heap.
 QUERY_WORD_BYTES = 64
 
@@ -75,11 +77,12 @@ class BytePairCodec:
         self.ranks = read_ranks(ranks)
         self.split = regex.compile(pattern).findall
         self.byte_ids = np.array([self.ranks[bytes([b])] for b in range(256)], dtype=np.int32)
-        self.known: dict[str, list[int]] = {}
-        pairs = [(self.ranks[t[:i]], self.ranks[t[i:]], rank) for t, rank in self.ranks.items()
-                 for i in range(1, len(t)) if t[:i] in self.ranks and t[i:] in self.ranks]
-        self.db = duckdb.connect(config={"threads": 1, "memory_limit": "600MB", "temp_directory": ""})
-        self._load("merges", dict(zip(("token", "following", "merged"), np.array(pairs or [(-1, -1, -1)]).T)))
+        self.known: dict[str, bytes] = {}  # ids as 32-bit integers
+        pairs = np.fromiter(
+            (x for t, rank in self.ranks.items() for i in range(1, len(t)) if t[:i] in self.ranks and t[i:] in self.ranks
+             for x in (self.ranks[t[:i]], self.ranks[t[i:]], rank)), np.int64).reshape(-1, 3)
+        self.db = duckdb.connect(config={"threads": 1, "memory_limit": "300MB", "allocator_flush_threshold": "16MB", "temp_directory": ""})
+        self._load("merges", dict(zip(("token", "following", "merged"), pairs.T)))
         self._load("vocabulary", {"token": list(self.ranks.values()), "hex": [t.hex() for t in self.ranks]})
 
     def _load(self, name: str, columns: dict) -> None:
@@ -87,7 +90,7 @@ class BytePairCodec:
         self.db.execute(f"CREATE OR REPLACE TABLE {name} AS SELECT * FROM incoming")
         self.db.unregister("incoming")
 
-    def _merge(self, words: list[bytes]) -> list[list[int]]:
+    def _merge(self, words: list[bytes]) -> list[bytes]:
         """Ids of words that are no tokens themselves, by the recursive query."""
         lengths = np.array([len(w) for w in words])
         word = np.repeat(np.arange(len(words), dtype=np.int32), lengths)
@@ -98,9 +101,11 @@ class BytePairCodec:
         }))
         found = self.db.sql(ENCODE).to_arrow_table()
         self.db.unregister("symbols")
-        ids: list = [None] * len(words)
-        for word, tokens in zip(found["word"].to_pylist(), found["ids"].to_pylist()):
-            ids[word] = tokens
+        lists = found["ids"].combine_chunks()
+        tokens, ends = lists.flatten().to_numpy().astype(np.int32).tobytes(), np.asarray(lists.offsets) * 4
+        ids = [b""] * len(words)
+        for word, first, after in zip(found["word"].to_pylist(), ends.tolist(), ends[1:].tolist()):
+            ids[word] = tokens[first - ends[0] : after - ends[0]]
         return ids
 
     def merge_long(self, word: bytes) -> list[int]:
@@ -134,25 +139,30 @@ class BytePairCodec:
         for word in words:
             data = word.encode()
             if data in self.ranks:
-                self.known[word] = [self.ranks[data]]
+                self.known[word] = np.int32(self.ranks[data]).tobytes()
             elif len(data) > QUERY_WORD_BYTES:
-                self.known[word] = self.merge_long(data)
+                self.known[word] = np.array(self.merge_long(data), np.int32).tobytes()
             else:
                 queued.append((word, data))
         for at in range(0, len(queued), WORDS_PER_QUERY):
             part = queued[at : at + WORDS_PER_QUERY]
             self.known.update(zip((w for w, _ in part), self._merge([d for _, d in part])))
 
-    def encode(self, texts: list[str]) -> list[list[int]]:
+    def encode(self, texts: list[str]) -> pa.ListArray:
+        """Ids of each text."""
         split = [self.split(text) for text in texts]
         if len(self.known) > REMEMBERED:
             self.known.clear()
         self._learn({w for words in split for w in words}.difference(self.known))
-        known = self.known
-        return [[t for w in words for t in known[w]] for words in split]
+        ids = [b"".join(map(self.known.__getitem__, words)) for words in split]
+        ends = np.cumsum([0, *map(len, ids)]) // 4
+        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(ids), np.int32)))
 
     def decode(self, ids: pa.ListArray) -> list[bytes]:
         """Bytes of each list of ids."""
+        return [text for at in range(0, len(ids), DECODED_AT_ONCE) for text in self._join(ids.slice(at, DECODED_AT_ONCE))]
+
+    def _join(self, ids: pa.ListArray) -> list[bytes]:
         lengths = np.diff(np.asarray(ids.offsets))
         self.db.register("tokens", pa.table({
             "row": np.repeat(np.arange(len(ids), dtype=np.int32), lengths),
@@ -187,7 +197,7 @@ def encode(docs: DataFrame, ranks_file: str, pattern: str = SPLIT_PATTERN, keep_
 
     def start():
         codec = _codec(ranks.value, pattern)
-        return lambda batch: {"ids": pa.array(codec.encode(texts_of(batch, "text")), pa.list_(pa.int32()))}
+        return lambda batch: {"ids": codec.encode(texts_of(batch, "text"))}
 
     return add_columns(docs, [StructField("ids", ArrayType(IntegerType()))], start, () if keep_text else ("text",))
 
@@ -201,7 +211,7 @@ def decode(encoded: DataFrame, ranks_file: str, pattern: str = SPLIT_PATTERN) ->
 
         def compute(batch: pa.RecordBatch) -> dict[str, pa.Array]:
             ids = pa.array([x or [] for x in batch.column("ids").to_pylist()], pa.list_(pa.int32())) \
-                if batch.column("ids").null_count or batch.column("ids").offset else batch.column("ids")
+                if batch.column("ids").null_count else batch.column("ids")
             return {"decoded": pa.array(codec.decode(ids), pa.binary())}
 
         return compute
@@ -209,11 +219,28 @@ def decode(encoded: DataFrame, ranks_file: str, pattern: str = SPLIT_PATTERN) ->
     return add_columns(encoded, [StructField("decoded", BinaryType())], start, rows=256)
 
 
+def round_trip(docs: DataFrame, ranks_file: str, pattern: str = SPLIT_PATTERN, keep_text: bool = True) -> DataFrame:
+    """Add ``ids`` as :func:`encode` does and ``decoded`` as :func:`decode` does, with one codec for both."""
+    ranks = _shared_ranks(docs, ranks_file)
+
+    def start():
+        codec = _codec(ranks.value, pattern)
+
+        def compute(batch: pa.RecordBatch) -> dict[str, pa.Array]:
+            ids = codec.encode(texts_of(batch, "text"))
+            return {"ids": ids, "decoded": pa.array(codec.decode(ids), pa.binary())}
+
+        return compute
+
+    added = [StructField("ids", ArrayType(IntegerType())), StructField("decoded", BinaryType())]
+    return add_columns(docs, added, start, () if keep_text else ("text",), rows=256)
+
+
 def run_byte_pair_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token ids of every document and the text they decode to, as digests."""
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
     docs = spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text")
-    return decode(encode(docs, path, keep_text=False), path).select(
+    return round_trip(docs, path, keep_text=False).select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"))

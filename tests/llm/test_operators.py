@@ -97,6 +97,8 @@ def test_byte_pair_codec_equals_library(odd_docs, tokenizers_dir):
     for row in byte_pair_encoding.decode(byte_pair_encoding.encode(odd_docs, path), path).collect():
         assert row["ids"] == library.encode_ordinary(row["text"] or "")
         assert bytes(row["decoded"]).decode() == (row["text"] or "")
+    both = byte_pair_encoding.round_trip(odd_docs, path).select("text", "ids", "decoded").collect()
+    assert all(r["ids"] == library.encode_ordinary(r["text"] or "") and r["decoded"].decode() == (r["text"] or "") for r in both)
 
 
 def test_token_counts_equal_library(odd_docs, tokenizers_dir):
