@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirewise.llm.benchmark_search import contaminated, mark_benchmark_words
-from hirewise.llm.byte_pair_encoding import decode, encode
+from hirewise.llm.byte_pair_encoding import round_trip
 from hirewise.llm.quality import score_quality
 from hirewise.llm.repeated_passages import remove_repeated_passages
 from hirewise.llm.simhash_dedup import one_of_each_group
@@ -45,7 +45,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 def tokenize(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Token ids of each document, with the text that they decode to."""
     ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
-    return decode(encode(docs, ranks, keep_text=False), ranks).select(
+    return round_trip(docs, ranks, keep_text=False).select(
         "doc_id", "lang", "source", "ids", F.size("ids").alias("n_tokens"), F.decode("decoded", "UTF-8").alias("text"))
 
 
