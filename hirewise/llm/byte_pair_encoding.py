@@ -27,8 +27,8 @@ from pyspark.sql.types import ArrayType, BinaryType, IntegerType, StructField
 from hirewise.llm.columns import add_columns, texts_of
 
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-#: Words per recursive query, and words whose ids a worker remembers.
-WORDS_PER_QUERY, REMEMBERED = 20_000, 350_000
+#: Words per recursive query, and words that a worker learns before it forgets those unused since.
+WORDS_PER_QUERY, REMEMBERED = 20_000, 200_000
 #: Lists of ids that are decoded by one query.
 DECODED_AT_ONCE = 128
 #: The query rewrites a word once per merge, so longer words (in bytes) are merged through a heap.
@@ -78,6 +78,7 @@ class BytePairCodec:
         self.split = regex.compile(pattern).findall
         self.byte_ids = np.array([self.ranks[bytes([b])] for b in range(256)], dtype=np.int32)
         self.known: dict[str, bytes] = {}  # ids as 32-bit integers
+        self.older: dict[str, bytes] = {}
         pairs = np.fromiter(
             (x for t, rank in self.ranks.items() for i in range(1, len(t)) if t[:i] in self.ranks and t[i:] in self.ranks
              for x in (self.ranks[t[:i]], self.ranks[t[i:]], rank)), np.int64).reshape(-1, 3)
@@ -152,8 +153,11 @@ class BytePairCodec:
         """Ids of each text."""
         split = [self.split(text) for text in texts]
         if len(self.known) > REMEMBERED:
-            self.known.clear()
-        self._learn({w for words in split for w in words}.difference(self.known))
+            self.known, self.older = {}, self.known
+        missing = {w for words in split for w in words}.difference(self.known)
+        again = missing.intersection(self.older)
+        self.known.update(zip(again, map(self.older.__getitem__, again)))
+        self._learn(missing.difference(again))
         ids = [b"".join(map(self.known.__getitem__, words)) for words in split]
         ends = np.cumsum([0, *map(len, ids)]) // 4
         return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(ids), np.int32)))
@@ -233,7 +237,7 @@ def round_trip(docs: DataFrame, ranks_file: str, pattern: str = SPLIT_PATTERN, k
         return compute
 
     added = [StructField("ids", ArrayType(IntegerType())), StructField("decoded", BinaryType())]
-    return add_columns(docs, added, start, () if keep_text else ("text",), rows=256)
+    return add_columns(docs, added, start, () if keep_text else ("text",), rows=512)
 
 
 def run_byte_pair_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
