@@ -9,14 +9,11 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# ISO-8601 style timestamps accepted on input: a date, optionally a time of day
-# (with or without a fraction of a second), optionally a zone suffix.
-TIMESTAMP_TEXT = (
-    r"^(\d{4})-(\d{2})-(\d{2})"
-    r"(?:[T ](\d{2}):(\d{2}):(\d{2})(\.\d{1,9})?)?"
-    r"(Z|[+-]\d{2}:\d{2})?$"
-)
-INTEGER_TEXT = r"^[+-]?\d+$"
+# ISO-8601 style timestamps accepted on input: a date, optionally a time of day,
+# optionally a zone suffix. JSON batches may have fractions of a second, CSV files not.
+JSON_TIMESTAMP_TEXT = r"^\d{4}-\d{2}-\d{2}(?:[T ]\d{2}:\d{2}:\d{2}(?:\.\d{1,9})?)?(?:Z|[+-]\d{2}:\d{2})?\z"
+CSV_TIMESTAMP_TEXT = r"^\d{4}-\d{2}-\d{2}(?:[T ]\d{2}:\d{2}:\d{2})?(?:Z|[+-]\d{2}:\d{2})?\z"
+INTEGER_TEXT = r"^[+-]?\d+\z"
 EPOCH_NTZ = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
 
 
@@ -46,9 +43,9 @@ def json_integer(v: Column, kind: Column) -> Column:
     text = variant_text(v)
     as_double = F.try_variant_get(v, "$", "double")
     from_number = (
-        F.when(F.regexp_like(text, F.lit(r"^-?\d+$")), text.try_cast("bigint"))
+        F.when(F.regexp_like(text, F.lit(r"^-?\d+\z")), text.try_cast("bigint"))
         .when(
-            (as_double == F.floor(as_double)) & (F.abs(as_double) < F.lit(9.2e18)),
+            (as_double == F.floor(as_double)) & (as_double >= F.lit(-(2.0**63))) & (as_double < F.lit(2.0**63)),
             as_double.cast("bigint"),
         )
     )
@@ -72,7 +69,7 @@ def timestamp_text(text: Column, keep_wall_clock: bool) -> Column:
     One full-pattern match validates the shape; the fixed-width parts are
     then cut out by position.
     """
-    matched = F.regexp_like(text, F.lit(TIMESTAMP_TEXT))
+    matched = F.regexp_like(text, F.lit(JSON_TIMESTAMP_TEXT if keep_wall_clock else CSV_TIMESTAMP_TEXT))
     has_time = F.length(text) >= 19
     has_time = has_time & F.substring(text, 11, 1).isin("T", " ")
 
@@ -92,7 +89,7 @@ def timestamp_text(text: Column, keep_wall_clock: bool) -> Column:
     )
     if keep_wall_clock:
         return F.when(matched, local)
-    zone = F.regexp_extract(text, r"(Z|[+-]\d{2}:\d{2})$", 1)
+    zone = F.regexp_extract(text, r"(Z|[+-]\d{2}:\d{2})\z", 1)
     sign = F.when(F.substring(zone, 1, 1) == "-", F.lit(-1)).otherwise(F.lit(1))
     zh = F.substring(zone, 2, 2).try_cast("int")
     zm = F.substring(zone, 5, 2).try_cast("int")
@@ -104,10 +101,12 @@ def timestamp_text(text: Column, keep_wall_clock: bool) -> Column:
 
 def epoch_seconds_ntz(seconds: Column) -> Column:
     """TIMESTAMP_NTZ of epoch seconds read as UTC, independent of the session time zone."""
-    return F.try_add(
-        F.expr(EPOCH_NTZ),
-        F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), seconds.try_cast("decimal(18,6)")),
+    days = F.floor(seconds / 86400)
+    interval = F.make_dt_interval(
+        days.try_cast("int"), F.lit(0), F.lit(0), (seconds - days * 86400).try_cast("decimal(18,6)")
     )
+    # Beyond these bounds an interval overflows, and so would any timestamp.
+    return F.when(F.abs(seconds) < 9.2e12, F.try_add(F.expr(EPOCH_NTZ), interval))
 
 
 def json_timestamp(v: Column, kind: Column) -> Column:

@@ -13,13 +13,13 @@ from hirewise.sources.tables import HiringData
 
 def departments_without_hires(departments: DataFrame, hires: DataFrame, year: int = 2021) -> DataFrame:
     """Departments no hire of the year points at (an anti join on the year's department ids)."""
-    used = hires.where(in_year("datetime", year)).select(F.col("department_id").alias("id"))
+    used = hires.where(in_year("datetime", year)).select(F.col("department_id").alias("id")).distinct()
     return departments.join(used, "id", "left_anti").select("id", "department")
 
 
 def jobs_without_hires(jobs: DataFrame, hires: DataFrame, year: int = 2021) -> DataFrame:
     """Jobs no hire of the year points at."""
-    used = hires.where(in_year("datetime", year)).select(F.col("job_id").alias("id"))
+    used = hires.where(in_year("datetime", year)).select(F.col("job_id").alias("id")).distinct()
     return jobs.join(used, "id", "left_anti").select("id", "job")
 
 

@@ -30,8 +30,11 @@ from hirewise.operators.partitioning import spread
 
 # One field per match, each preceded by a comma (the line gets one in front):
 # a double-quoted field (quotes doubled inside) or a run of non-commas. Every
-# match consumes its comma, so empty fields never make zero-length matches.
-CSV_FIELD = r',("(?:[^"]|"")*"|[^,]*)'
+# match consumes its comma, so empty fields never make zero-length matches. The
+# possessive groups keep long fields off the matcher's stack. Quotes that do not
+# enclose a whole field are text.
+QUOTED_FIELD = r'"(?:[^"]++|"")*+"'
+CSV_FIELD = rf',({QUOTED_FIELD}(?=,|\z)|[^,]*)'
 
 # Field layout of the files of each table: (column, type).
 FILE_SCHEMAS: dict[str, list[tuple[str, str]]] = {
@@ -53,7 +56,7 @@ def split_fields(line: Column) -> Column:
 
 def unquote(field: Column) -> Column:
     """Field text without its surrounding quotes; NULL when empty."""
-    quoted = field.startswith('"') & field.endswith('"') & (F.length(field) >= 2)
+    quoted = F.regexp_like(field, F.lit(rf"^{QUOTED_FIELD}\z"))
     text = F.when(quoted, F.regexp_replace(F.substring(field, F.lit(2), F.length(field) - 2), '""', '"')).otherwise(
         field
     )
