@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from hirewise.operators.lineage import cut_lineage
 
 
-def admit_in_order(candidates: DataFrame, keys: DataFrame, max_rounds: int = 10_000) -> DataFrame:
+def admit_in_order(candidates: DataFrame, keys: DataFrame) -> DataFrame:
     """Units admitted in order among ``candidates``.
 
     ``candidates``: (unit, ord) for units that passed every check of their own
@@ -40,11 +40,7 @@ def admit_in_order(candidates: DataFrame, keys: DataFrame, max_rounds: int = 10_
     remaining = cut_lineage(edges.join(contested_keys, ["kind", "key"], "left_semi"))
     contested_units = remaining.select("unit").distinct()
     admitted = candidates.join(contested_units, "unit", "left_anti").select("unit", "ord")
-    rounds = 0
-    while not remaining.isEmpty():
-        rounds += 1
-        if rounds > max_rounds:
-            raise RuntimeError(f"admission did not settle within {max_rounds} rounds")
+    while not remaining.isEmpty():  # each round decides at least the first unit
         first_on_key = remaining.groupBy("kind", "key").agg(F.min("ord").alias("_first"))
         verdict = (
             remaining.join(first_on_key, ["kind", "key"], "inner")

@@ -15,7 +15,8 @@ def spread(df: DataFrame) -> DataFrame:
 
     A large input already arrives in many file splits and is left as it is;
     a small one (a single file or row group) would otherwise be parsed by a
-    single task.
+    single task. Give it a table as read: for a joined or aggregated one,
+    counting the partitions would run the joins.
     """
     slots = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= slots:

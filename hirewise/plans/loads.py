@@ -4,8 +4,9 @@ A load request names a target table and a landing file. Requests of one
 table are applied in ``requested_at`` order (ties by ``request_id``), each
 against the stored table plus the rows of earlier loaded requests: a file is
 rejected when two of its rows share an id (or, for departments and jobs, a
-non-NULL name) or when one of them is already stored. Rows without an id get
-new ids above every stored id and every id parsed from the table's files.
+non-NULL name) or when one of them is already stored. Rows without an id claim
+none; when their request is loaded, they get new ids above every id stored or
+present in a landing file.
 Malformed fields load as NULL; the malformed-lines report lists them.
 """
 
@@ -22,7 +23,7 @@ from hirewise.operators.ids import number_rows
 from hirewise.operators.ledger import AppendLedger
 from hirewise.operators.lineage import cut_lineage, pin_utc
 from hirewise.plans.batches import key_structs, stored_key_table
-from hirewise.sources.landing import FILE_SCHEMAS, lines_of, parse_lines, requested_files
+from hirewise.sources.landing import FILE_SCHEMAS, line_ids, lines_of, parse_lines, requested_files
 from hirewise.sources.tables import STORED_TABLES, HiringData, read_table
 
 KNOWN_TABLES = list(FILE_SCHEMAS)
@@ -81,12 +82,14 @@ def quarantine_malformed_lines(lines: DataFrame, requests: DataFrame, path: str)
     return report.sparkSession.read.parquet(path)
 
 
-def with_assigned_ids(rows: DataFrame, stored: DataFrame, *more_ids: DataFrame) -> DataFrame:
+def with_assigned_ids(
+    rows: DataFrame, stored: DataFrame, *more_ids: DataFrame, order: tuple[str, ...] = ("file_name", "line_no")
+) -> DataFrame:
     """Rows with ``id`` filled: parsed ids kept, NULL ids numbered above every id in use.
 
     Ids in use are the stored ids, the parsed ids of ``rows`` and any ``more_ids``
     (single-column frames of ids). The ceiling is one row, broadcast to the
-    rows being numbered.
+    rows being numbered. ``order`` names the columns that identify a row.
     """
     in_use = [stored.select(F.col("id").cast("long").alias("m")), rows.select(F.col("id").cast("long").alias("m"))]
     in_use += [m.select(F.col(m.columns[0]).cast("long").alias("m")) for m in more_ids]
@@ -100,7 +103,7 @@ def with_assigned_ids(rows: DataFrame, stored: DataFrame, *more_ids: DataFrame)
         .join(F.broadcast(top), "_k", "inner")
         .drop("_k")
     )
-    numbered = number_rows(missing, ["file_name", "line_no"], F.col("_top"))
+    numbered = number_rows(missing, list(order), F.col("_top"))
     numbered = numbered.withColumn("id", F.col("new_id")).drop("new_id", "_top")
     kept = rows.where(F.col("id").isNotNull()).withColumn("id", F.col("id").cast("long"))
     return kept.unionByName(numbered)
@@ -151,10 +154,15 @@ class TableUnits:
     """A table's load requests prepared for deciding."""
 
     units: DataFrame  # request_id, file_name, requested_at, rows, pre ('missing_file', 'repeated_key' or NULL)
-    filled: DataFrame  # file rows with ids filled: file_name, line_no, then the stored table's columns
+    parsed: DataFrame  # file rows: file_name, line_no, then the stored table's columns
     keys: DataFrame  # request_id, kind, key (for requests whose pre is NULL)
     stored_keys: DataFrame  # kind, key
 
+    def rows_of(self, loads: DataFrame, stored: DataFrame, *more_ids: DataFrame) -> DataFrame:
+        """The rows that the requests in ``loads`` (request_id, file_name) add, each with an id."""
+        rows = self.parsed.join(loads, "file_name", "inner")
+        return with_assigned_ids(rows, stored, *more_ids, order=("request_id", "file_name", "line_no"))
+
 
 def table_units(
     requests: DataFrame,
@@ -162,31 +170,27 @@ def table_units(
     lines: DataFrame,
     stored: DataFrame,
     table: str,
-    more_ids: list[DataFrame] | None = None,
-    parsed: DataFrame | None = None,
 ) -> TableUnits:
     """Per-file checks of every request of ``table`` and the keys each would claim.
 
     Checks are per file, the same for every request of a file, and run as
     aggregations over (file, key), so one very large file is spread over
-    many tasks. ``parsed`` may pass in the table's already parsed file rows.
+    many tasks.
     """
     name_col = NAME_COLUMN.get(table)
     reqs = requests.where(F.col("table_name") == table).select("request_id", "file_name", "requested_at")
     present = landing_files.select("file_name").distinct().withColumn("_present", F.lit(True))
-    # Parse once: id assignment reads the parsed rows three times (ceiling, numbered, kept).
-    if parsed is None:
-        parsed = cut_lineage(scan_files(lines, requests, table))
-    filled = cut_lineage(with_assigned_ids(parsed, stored, *(more_ids or [])))
+    parsed = cut_lineage(scan_files(lines, requests, table))  # read by the checks, the keys and the append
     name_aggs = (
         [F.count(F.col(name_col)).alias("names"), F.count_distinct(F.col(name_col)).alias("distinct_names")]
         if name_col
         else []
     )
-    per_file = filled.groupBy("file_name").agg(
-        F.count(F.lit(1)).alias("rows"), F.count_distinct("id").alias("ids"), *name_aggs
+    per_file = parsed.groupBy("file_name").agg(
+        F.count(F.lit(1)).alias("rows"), F.count("id").alias("ids"), F.count_distinct("id").alias("distinct_ids"),
+        *name_aggs,
     )
-    repeats = F.col("ids") < F.col("rows")
+    repeats = F.col("distinct_ids") < F.col("ids")
     if name_col:
         repeats = repeats | (F.col("distinct_names") < F.col("names"))
     file_flags = per_file.select("file_name", "rows", repeats.alias("_repeats"))
@@ -203,10 +207,10 @@ def table_units(
             .alias("pre"),
         )
     )
-    file_keys = filled.select("file_name", F.inline(key_structs("id", name_col))).where(F.col("key").isNotNull())
+    file_keys = parsed.select("file_name", F.inline(key_structs("id", name_col))).where(F.col("key").isNotNull())
     clean = units.where(F.col("pre").isNull()).select("request_id", "file_name")
     keys = file_keys.join(clean, "file_name", "inner").select("request_id", "kind", "key")
-    return TableUnits(units, filled, keys, stored_key_table(stored, name_col))
+    return TableUnits(units, parsed, keys, stored_key_table(stored, name_col))
 
 
 def decide_loads(
@@ -215,14 +219,13 @@ def decide_loads(
     lines: DataFrame,
     stored: DataFrame,
     table: str,
-    more_ids: list[DataFrame] | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """Decide every request of ``table``; returns (decisions, rows of loaded requests).
 
     decisions: request_id, file_name, requested_at, status, inserted.
     rows: request_id plus the stored table's columns.
     """
-    tu = table_units(requests, landing_files, lines, stored, table, more_ids)
+    tu = table_units(requests, landing_files, lines, stored, table)
     units = tu.units.select(
         F.col("request_id").alias("unit"),
         F.struct("requested_at", "request_id").alias("ord"),
@@ -243,26 +246,10 @@ def decide_loads(
         )
     )
     loaded_files = decisions.where(F.col("status") == "loaded").select("request_id", "file_name")
-    rows = tu.filled.join(loaded_files, "file_name", "inner").select("request_id", *STORED_TABLES[table].columns)
+    rows = tu.rows_of(loaded_files, stored, line_ids(lines)).select("request_id", *STORED_TABLES[table].columns)
     return decisions, rows
 
 
-def decide_all_loads(
-    requests: DataFrame, landing_files: DataFrame, lines: DataFrame, stored: dict[str, DataFrame]
-) -> DataFrame:
-    """Outcome of every request: unknown_table, missing_file, loaded or rejected."""
-    unknown = requests.where(~F.col("table_name").isin(KNOWN_TABLES) | F.col("table_name").isNull()).select(
-        "request_id", "table_name", "file_name", F.lit("unknown_table").alias("status"), F.lit(0).cast("long").alias("inserted")
-    )
-    out = unknown
-    for t in KNOWN_TABLES:
-        d, _ = decide_loads(requests, landing_files, lines, stored[t], t)
-        out = out.unionByName(
-            d.select("request_id", F.lit(t).alias("table_name"), "file_name", "status", "inserted")
-        )
-    return out
-
-
 # -- loading into a warehouse ---------------------------------------------------------
 
 

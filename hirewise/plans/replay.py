@@ -18,35 +18,38 @@ from hirewise.operators.admission import decide_units
 from hirewise.operators.ledger import AppendLedger
 from hirewise.operators.lineage import cut_lineage, pin_utc
 from hirewise.plans.batches import route_units
-from hirewise.plans.loads import KNOWN_TABLES, scan_files, table_units
-from hirewise.sources.batch_log import ROUTE_TABLE
+from hirewise.functions.values import json_integer, json_kind
+from hirewise.plans.loads import KNOWN_TABLES, table_units
+from hirewise.sources.batch_log import ROUTE_FIELDS, ROUTE_TABLE, distinct_batches, elements, field_value, parse_bodies
+from hirewise.sources.landing import line_ids
 from hirewise.sources.tables import STORED_TABLES, HiringData, read_table
 
 TABLE_ROUTE = {table: route for route, table in ROUTE_TABLE.items()}
 
 
+def largest_id(lines: DataFrame, log: DataFrame, stored: dict[str, DataFrame]) -> DataFrame:
+    """One row: the largest ``id`` stored, in any landing file or in any batch body, whatever became of it."""
+    records = elements(parse_bodies(distinct_batches(log))).select(field_value(F.col("el"), "id").alias("v"))
+    ids = line_ids(lines).unionByName(records.select(json_integer(F.col("v"), json_kind(F.col("v"))).cast("long").alias("id")))
+    for table in stored.values():
+        ids = ids.unionByName(table.select(F.col("id").cast("long").alias("id")))
+    return cut_lineage(ids.agg(F.max("id").alias("id")))
+
+
 def decide_history(
-    requests: DataFrame, landing_files: DataFrame, lines: DataFrame, log: DataFrame, stored: dict[str, DataFrame]
+    requests: DataFrame, landing_files: DataFrame, lines: DataFrame, log: DataFrame, stored: dict[str, DataFrame],
+    ceiling: DataFrame,
 ) -> tuple[DataFrame, dict[str, DataFrame]]:
     """Decisions of every event and the rows each table receives.
 
     decisions: table_name, event ('load' or 'batch'), event_id, accepted, inserted.
+    CSV rows without an id are numbered above ``ceiling`` (one row with ``id``).
     """
     pin_utc(requests.sparkSession)
     batch_units = {t: route_units(log, stored[t], TABLE_ROUTE[t]) for t in KNOWN_TABLES}
-    parsed = {t: cut_lineage(scan_files(lines, requests, t)) for t in KNOWN_TABLES}
-    in_use = [stored[t].select(F.col("id").cast("long").alias("id")) for t in KNOWN_TABLES]
-    in_use += [parsed[t].select(F.col("id").cast("long").alias("id")) for t in KNOWN_TABLES]
-    in_use += [batch_units[t].typed.select(F.col("id").cast("long").alias("id")) for t in KNOWN_TABLES]
-    all_ids = in_use[0]
-    for part in in_use[1:]:
-        all_ids = all_ids.unionByName(part)
-    # One row: the largest id anywhere, the floor for every new CSV id.
-    ceiling = cut_lineage(all_ids.agg(F.max("id").alias("id")))
-
     decisions, rows = None, {}
     for t in KNOWN_TABLES:
-        tu = table_units(requests, landing_files, lines, stored[t], t, more_ids=[ceiling], parsed=parsed[t])
+        tu = table_units(requests, landing_files, lines, stored[t], t)
         bu = batch_units[t]
         load_units = tu.units.select(
             F.concat(F.lit("L"), F.col("request_id").cast("string")).alias("unit"),
@@ -87,12 +90,12 @@ def decide_history(
         decisions = d if decisions is None else decisions.unionByName(d)
         columns = STORED_TABLES[t].columns
         loaded = d.where(F.col("accepted") & (F.col("event") == "load")).select(F.col("event_id").alias("request_id"))
-        load_files = tu.units.join(loaded, "request_id", "left_semi").select("file_name")
+        load_files = tu.units.join(loaded, "request_id", "left_semi").select("request_id", "file_name")
         accepted_batches = d.where(F.col("accepted") & (F.col("event") == "batch")).select(
             F.col("event_id").alias("batch_id")
         )
         rows[t] = (
-            tu.filled.join(load_files, "file_name", "inner").select(*columns)
+            tu.rows_of(load_files, stored[t], ceiling).select(*columns)
             .unionByName(bu.typed.join(accepted_batches, "batch_id", "left_semi").select(*columns))
         )
     return decisions, rows
@@ -106,18 +109,25 @@ def replay_service_log(
     lines: DataFrame,
     log: DataFrame,
 ) -> DataFrame:
-    """Replay the whole history onto the warehouse tables, exactly once.
+    """Replay the history onto the warehouse tables, each event exactly once.
 
+    A later call applies the events that were added since, after all earlier ones.
     Returns per table: row_count afterwards, loads (requests loaded into it)
     and batches (batches accepted into it).
     """
     ledger = AppendLedger(spark, warehouse, "replay")
     ledger.recover()
-    if ledger.decisions() is None:
-        stored = {t: read_table(spark, warehouse, t) for t in KNOWN_TABLES}
-        decisions, rows = decide_history(requests, landing_files, lines, log, stored)
-        ledger.commit(decisions.withColumn("unit", F.concat_ws(":", "table_name", "event", "event_id")), rows)
     done = ledger.decisions()
+    new_requests, new_log = requests.where(F.col("table_name").isin(KNOWN_TABLES)), log.where(F.col("route").isin(list(ROUTE_FIELDS)))
+    if done is not None:
+        decided = {e: done.where(F.col("event") == e).select("event_id") for e in ("load", "batch")}
+        new_requests = new_requests.join(decided["load"], F.col("request_id") == F.col("event_id"), "left_anti")
+        new_log = new_log.join(decided["batch"], F.col("batch_id") == F.col("event_id"), "left_anti")
+    if done is None or not (new_requests.isEmpty() and new_log.isEmpty()):
+        stored = {t: read_table(spark, warehouse, t) for t in KNOWN_TABLES}
+        ceiling = largest_id(lines, log, stored)
+        ledger.commit(*decide_history(new_requests, landing_files, lines, new_log, stored, ceiling))
+        done = ledger.decisions()
     tallies = done.groupBy("table_name").agg(
         F.count_if(F.col("accepted") & (F.col("event") == "load")).alias("loads"),
         F.count_if(F.col("accepted") & (F.col("event") == "batch")).alias("batches"),
@@ -140,7 +150,8 @@ def replay_counts(spark: SparkSession, root: str) -> DataFrame:
     """Row counts, loads and batches per table that a replay would give, without writing."""
     t = HiringData(spark, root)
     stored = {name: t.table(name) for name in KNOWN_TABLES}
-    decisions, _ = decide_history(t.load_requests, t.landing_files, t.landing_lines, t.batch_log, stored)
+    ceiling = largest_id(t.landing_lines, t.batch_log, stored)
+    decisions, _ = decide_history(t.load_requests, t.landing_files, t.landing_lines, t.batch_log, stored, ceiling)
     tallies = decisions.groupBy("table_name").agg(
         F.sum("inserted").alias("inserted"),
         F.count_if(F.col("accepted") & (F.col("event") == "load")).alias("loads"),

@@ -86,7 +86,7 @@ def parse_lines(lines: DataFrame, table: str, keep: list[str] | None = None) ->
     base = ["file_name", "line_no", "line", *keep]
     # Staged projections keep each generated expression small: split once,
     # unquote each field once, type each field once, then flag.
-    fields = spread(lines.where(~is_blank_line(F.col("line")))).select(
+    fields = lines.where(~is_blank_line(F.col("line"))).select(
         *base, split_fields(F.col("line")).alias("_f")
     )
     texts = fields.select(
@@ -125,4 +125,10 @@ def lines_of(lines: DataFrame, files: DataFrame) -> DataFrame:
     The file list holds one row per requested file; it joins as a broadcast
     while small and as a shuffle join otherwise, as the optimizer sizes it.
     """
-    return lines.select("file_name", "line_no", "line").join(files, "file_name", "inner")
+    return spread(lines.select("file_name", "line_no", "line")).join(files, "file_name", "inner")
+
+
+def line_ids(lines: DataFrame) -> DataFrame:
+    """The ``id`` (first field) of every landing line, whichever table its file is meant for."""
+    first = F.regexp_extract(F.concat(F.lit(","), F.col("line")), CSV_FIELD, 1)
+    return lines.select(int32_text(unquote(first)).cast("long").alias("id"))

@@ -248,14 +248,6 @@ def decide_loads(data_dir: str, table: str):
     ids = {r["id"] for r in stored}
     name_col = NAME.get({"departments": "departments", "jobs": "jobs"}.get(table, ""), None)
     names = {r[name_col] for r in stored if name_col and r[name_col] is not None}
-    top = max([i for i in ids if i is not None] + [v[0] for rows in files.values() for _, v in rows
-                                                   if v[0] is not None] + [0])
-    assigned, nxt = {}, top
-    for f in sorted(files):
-        for line_no, v in files[f]:
-            if v[0] is None:
-                nxt += 1
-                assigned[(f, line_no)] = nxt
     out = {}
     for r in sorted(requests, key=lambda r: (r["requested_at"], r["request_id"])):
         f = r["file_name"]
@@ -263,7 +255,7 @@ def decide_loads(data_dir: str, table: str):
             out[r["request_id"]] = ("missing_file", 0)
             continue
         rows = files.get(f, [])
-        rid = [v[0] if v[0] is not None else assigned[(f, n)] for n, v in rows]
+        rid = [v[0] for _, v in rows if v[0] is not None]
         rnames = [v[1] for _, v in rows if v[1] is not None] if name_col else []
         clash = (
             len(set(rid)) < len(rid)
@@ -298,21 +290,6 @@ def replay(data_dir: str, lo: int = 1, hi: int = 1000):
         if r["batch_id"] not in seen:
             seen.add(r["batch_id"])
             log.append(r)
-    batch_ids = []
-    for b in log:
-        ok, v = parse_body(b["body"])
-        if ok and isinstance(v, list):
-            batch_ids += [as_int(e.get("id")) for e in v if isinstance(e, dict) and as_int(e.get("id")) is not None]
-    top = max([i for s in ids.values() for i in s if i is not None]
-              + [v[0] for fs in files.values() for rows in fs.values() for _, v in rows if v[0] is not None]
-              + batch_ids + [0])
-    assigned = {}
-    for t in FILE_FIELDS:
-        for f in sorted(files[t]):
-            for n, v in files[t][f]:
-                if v[0] is None:
-                    top += 1
-                    assigned[(t, f, n)] = top
     events = [((r["requested_at"], 0, r["request_id"]), "load", r) for r in requests]
     events += [((b["received_at"], 1, b["batch_id"]), "batch", b) for b in log]
     for _, kind_, e in sorted(events, key=lambda x: x[0]):
@@ -321,7 +298,7 @@ def replay(data_dir: str, lo: int = 1, hi: int = 1000):
             if t not in FILE_FIELDS or e["file_name"] not in present:
                 continue
             rows = files[t].get(e["file_name"], [])
-            rid = [v[0] if v[0] is not None else assigned[(t, e["file_name"], n)] for n, v in rows]
+            rid = [v[0] for _, v in rows if v[0] is not None]
             rnames = [v[1] for _, v in rows if v[1] is not None] if t in name_of else []
             if (len(set(rid)) < len(rid) or len(set(rnames)) < len(rnames)
                     or any(i in ids[t] for i in rid) or any(x in names[t] for x in rnames)):
