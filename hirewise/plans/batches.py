@@ -64,6 +64,18 @@ def validate_batch_records(log: DataFrame) -> DataFrame:
     return out.select("batch_id", "route", "pos", "field", "rule")
 
 
+def duplicate_batch_bodies(log: DataFrame) -> DataFrame:
+    """Batches that send a body again that an earlier batch sent to the same route, with the first such batch.
+
+    Bodies compare as text, by their SHA-256 digests, so only digests are moved.
+    """
+    sent = log.select("batch_id", "route", "received_at", F.sha2("body", 256).alias("digest")).dropDuplicates(["batch_id"])
+    first = sent.groupBy("route", "digest").agg(
+        F.min(F.struct("received_at", "batch_id"))["batch_id"].alias("first_batch_id"))
+    return sent.join(first, ["route", "digest"]).where("batch_id <> first_batch_id").select(
+        "batch_id", "route", "first_batch_id")
+
+
 def batch_size_check(log: DataFrame, lo: int = BATCH_LO, hi: int = BATCH_HI) -> DataFrame:
     """Batches whose body is not a JSON array of lo..hi records, with the rule broken."""
     parsed = parse_bodies(distinct_batches(log))
@@ -285,7 +297,7 @@ def batch_arrival_sessions(log: DataFrame, gap_minutes: int = 30) -> DataFrame:
     """
     gap = f"{gap_minutes * 60_000_000 + 1} microseconds"
     return (
-        distinct_batches(log)
+        log.select("batch_id", "route", "received_at").dropDuplicates(["batch_id"])
         .groupBy("route", F.session_window("received_at", gap).alias("s"))
         .agg(
             F.min("received_at").alias("session_start"),
@@ -333,6 +345,10 @@ def run_validate_batch_records(spark: SparkSession, root: str) -> DataFrame:
     return validate_batch_records(HiringData(spark, root).batch_log)
 
 
+def run_duplicate_batch_bodies(spark: SparkSession, root: str) -> DataFrame:
+    return duplicate_batch_bodies(HiringData(spark, root).batch_log)
+
+
 def run_batch_size_check(spark: SparkSession, root: str) -> DataFrame:
     return batch_size_check(HiringData(spark, root).batch_log)
 

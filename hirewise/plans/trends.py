@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from hirewise.functions.calendar import in_range, in_year, quarter_index
 from hirewise.operators.scalars import attach_group_stat
+from hirewise.plans.reports import joined_hires
 from hirewise.sources.tables import HiringData
 
 
@@ -32,6 +33,20 @@ def monthly_hires_by_department(hires: DataFrame) -> DataFrame:
     )
 
 
+def hires_by_department_job_month(hires: DataFrame, departments: DataFrame, jobs: DataFrame) -> DataFrame:
+    """Joined hires per year, month, department name and job name; a NULL name is its own group.
+
+    Hires are counted by reference first, so the joins see one row per month and pair.
+    """
+    counts = (
+        hires.where(F.col("datetime").isNotNull())
+        .groupBy(F.year("datetime").alias("year"), F.month("datetime").alias("month"), "department_id", "job_id")
+        .agg(F.count(F.lit(1)).alias("hires"))
+    )
+    return joined_hires(counts, departments, jobs).groupBy("year", "month", "department", "job").agg(
+        F.sum("hires").alias("hires"))
+
+
 def department_hire_share(hires: DataFrame, departments: DataFrame, year: int = 2021) -> DataFrame:
     """Each department's hires in the year and their share of all the year's hires."""
     counts = (
@@ -175,6 +190,11 @@ def run_monthly_hires_by_department(spark: SparkSession, root: str) -> DataFrame
     return monthly_hires_by_department(HiringData(spark, root).hires)
 
 
+def run_hires_by_department_job_month(spark: SparkSession, root: str) -> DataFrame:
+    t = HiringData(spark, root)
+    return hires_by_department_job_month(t.hires, t.departments, t.jobs)
+
+
 def run_department_hire_share(spark: SparkSession, root: str, year: int = 2021) -> DataFrame:
     t = HiringData(spark, root)
     return department_hire_share(t.hires, t.departments, year)

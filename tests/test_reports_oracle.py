@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from hirewise.plans import estimates, quality, reports, reference_sql, trends
+from hirewise.plans import batches, estimates, quality, reports, reference_sql, trends
 from tests.helpers import duckdb_rows, normalize, spark_rows
 
 JOBS = {
@@ -21,6 +21,8 @@ JOBS = {
     "hires_rollup": reports.run_hires_rollup,
     "top_jobs_per_department": reports.run_top_jobs_per_department,
     "monthly_hires_by_department": trends.run_monthly_hires_by_department,
+    "hires_by_department_job_month": trends.run_hires_by_department_job_month,
+    "duplicate_batch_bodies": batches.run_duplicate_batch_bodies,
     "department_hire_share": trends.run_department_hire_share,
     "department_yoy_growth": trends.run_department_yoy_growth,
     "cumulative_hires_by_department": trends.run_cumulative_hires_by_department,

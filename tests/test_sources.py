@@ -4,10 +4,12 @@ import os
 import uuid
 
 import pytest
+from pyspark.sql import functions as F
 
 from hirewise.sources.catalog import create_hiring_tables
 from hirewise.sources.jdbc import migrate
 from hirewise.sources.tables import HiringData, read_table, table_path
+from hirewise.sources.yearly import read_by_year, write_by_year
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
@@ -35,3 +37,16 @@ def test_create_tables_keeps_rows_and_is_idempotent(spark, data_root, scratch_di
     assert rows[("hired_employees", "datetime")] == ("TIMESTAMP_NTZ", 0)
     order = [r[2] for r in sorted(first) if r[0] == "hired_employees"]
     assert order == ["id", "name", "datetime", "department_id", "job_id"]
+
+
+def test_yearly_layout_keeps_rows_and_prunes_files(spark, data_root, scratch_dir):
+    hires = HiringData(spark, os.path.join(data_root, "odd")).hires
+    path = os.path.join(scratch_dir, "by_year.parquet")
+    write_by_year(hires, path)
+    back = read_by_year(spark, path)
+    assert back.drop("hire_year").exceptAll(hires).isEmpty() and back.count() == hires.count()
+    assert back.where("not hire_year <=> year(datetime)").isEmpty()
+    files = read_by_year(spark, path, 2021).select(F.input_file_name()).distinct().collect()
+    assert files and all("hire_year=2021" in r[0] for r in files)
+    plan = read_by_year(spark, path, 2021)._jdf.queryExecution().toString()
+    assert "PartitionFilters: [isnotnull(hire_year" in plan
