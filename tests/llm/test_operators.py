@@ -152,6 +152,33 @@ def test_license_notices_with_small_changes(spark):
     assert found == {1: [("MIT", 50, 55)], 2: [], 3: [], 4: [("GPL-3.0", 0, 12)]}
 
 
+def test_whole_licenses_and_headers(spark):
+    known = [(name, text) for name, text in license_scan.known_templates()]
+    docs = spark.createDataFrame(
+        [(i, f"{prose(i, 30)} {text} {prose(i, 9)}") for i, (_, text) in enumerate(known)], "doc_id long, text string")
+    found = {r["doc_id"]: [(m["license"], m["first_word"], m["coverage"]) for m in r["licenses"]]
+             for r in license_scan.find_licenses(docs).collect()}
+    assert found == {i: [(name, 30, 1.0)] for i, (name, _) in enumerate(known)}
+    assert {"MIT", "ISC", "BSD-2-Clause", "BSD-3-Clause", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "All-rights-reserved"} <= {n for n, _ in known}
+
+
+def test_license_body_in_a_source_comment(spark):
+    body = """/* Permission is hereby granted, free of charge, to any person obtaining a copy
+     * of this software and associated documentation files (the "Software"), to deal
+     * in the Software without restriction, including without limitation the rights
+     * to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+     * copies of the Software, and to permit persons to whom the Software is
+     * furnished to do so, subject to the following conditions:
+     * The above copyright notice and this permission notice shall be included in all
+     * copies or substantial portions of the Software.
+     * THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR
+     * IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY,
+     * FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE
+     * AUTHORS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY. */"""
+    docs = spark.createDataFrame([(1, body)], "doc_id long, text string")
+    assert [m["license"] for m in license_scan.find_licenses(docs).first()["licenses"]] == ["MIT"]
+
+
 def test_toxicity_sees_through_disguise(spark):
     # Made-up insults stand for toxic text.
     docs = [(i, prose(i, 60) + (" you vilegrub" if i % 4 == 0 else ""), int(i % 4 == 0)) for i in range(200)]
