@@ -1,19 +1,13 @@
-"""Nearest vectors by inner product, with multiprobe p-stable hashing.
-
-Vectors are scaled to length one at most and get one more coordinate, so that
-the largest inner product is the least distance. A hash table cuts random
-projections into cells; a query visits its own bucket and then those of
-neighbouring cells, in the order in which they are expected to hold near
-vectors. What the tables find is merged and ranked by the exact product.
+"""Nearest vectors by inner product, exact.
 
 Rows are dealt into blocks of bounded size by their id, and queries into
-chunks. Each pair of block and chunk is one task that hashes its own rows, so a
-crowded bucket is spread over all blocks.
+chunks. Each pair of block and chunk is one task that takes the products of all
+its queries and rows and keeps the best of each query; the best of all blocks
+are then merged.
 """
 
 from __future__ import annotations
 
-import heapq
 import math
 
 import numpy as np
@@ -21,88 +15,26 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-#: Hash tables, projections in each, width of a cell and buckets visited in each table.
-TABLES, PROJECTIONS, WIDTH, PROBES = 4, 8, 3.0, 120
 BLOCK_ROWS, CHUNK_QUERIES = 8192, 4096
 NEAREST, ONE_IN = 20, 20
 
 
-def probe_order(projections: int, probes: int) -> list[tuple[int, ...]]:
-    """Sets of cell borders to cross, likeliest first.
-
-    Border j is the j-th nearest of a query's 2 * ``projections`` borders. Sets
-    are ordered by the expected sum of squared distances; none crosses both
-    borders of one projection.
-    """
-    k = projections
-    near = [j * (j + 1) / (4 * (k + 1) * (k + 2)) for j in range(1, k + 1)]
-    far = [1 - (2 * k + 1 - j) / (k + 1) + (2 * k + 1 - j) * (2 * k + 2 - j) / (4 * (k + 1) * (k + 2))
-           for j in range(k + 1, 2 * k + 1)]
-    cost, order, heap = near + far, [()], [(near[0], (0,))]
-    while heap and len(order) < probes:
-        total, borders = heapq.heappop(heap)
-        if not any(2 * k - 1 - j in borders for j in borders):
-            order.append(borders)
-        last = borders[-1]
-        if last + 1 < 2 * k:
-            step = cost[last + 1]
-            heapq.heappush(heap, (total - cost[last] + step, borders[:-1] + (last + 1,)))
-            heapq.heappush(heap, (total + step, borders + (last + 1,)))
-    return order
-
-
-class ProbedTables:
-    """Hash tables over the rows of one block."""
-
-    def __init__(self, points: np.ndarray, tables: int, projections: int, width: float, probes: int):
-        random = np.random.default_rng(7)  # the same tables in every task
-        self.width, self.n = width, len(points)
-        self.crossed = np.zeros((probes, 2 * projections), dtype=np.int64)
-        for i, borders in enumerate(probe_order(projections, probes)):
-            self.crossed[i, list(borders)] = 1
-        self.tables = []
-        for _ in range(tables):
-            lines = random.normal(size=(points.shape[1], projections))
-            shift = random.uniform(0, width, projections)
-            factors = random.integers(1, 1 << 62, projections) | 1
-            cells = np.floor((points @ lines + shift) / width).astype(np.int64)
-            buckets, member = np.unique((cells * factors).sum(axis=1), return_inverse=True)
-            self.tables.append((lines, shift, factors, buckets, member))
-
-    def found(self, queries: np.ndarray) -> np.ndarray:
-        """Whether a query visits the bucket of a row in any table."""
-        out = np.zeros((len(queries), self.n), dtype=bool)
-        for lines, shift, factors, buckets, member in self.tables:
-            at = (queries @ lines + shift) / self.width
-            cells = np.floor(at)
-            order = np.argsort(np.concatenate([at - cells, cells + 1 - at], axis=1), axis=1)
-            steps = np.concatenate([-factors, factors])[order]
-            visited = (cells.astype(np.int64) * factors).sum(axis=1)[:, None] + steps @ self.crossed.T
-            place = np.minimum(np.searchsorted(buckets, visited), len(buckets) - 1)
-            hit = np.zeros((len(queries), len(buckets)), dtype=bool)
-            rows, columns = np.nonzero(buckets[place] == visited)
-            hit[rows, place[rows, columns]] = True
-            out |= hit[:, member]
-        return out
-
-
 def _matrix(column: pa.ChunkedArray) -> np.ndarray:
     values = column.combine_chunks()
     return values.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(values), -1)
 
 
 def nearest(
-    ids: np.ndarray, rows: np.ndarray, query_ids: np.ndarray, queries: np.ndarray, k: int, tables: ProbedTables
+    ids: np.ndarray, rows: np.ndarray, query_ids: np.ndarray, queries: np.ndarray, k: int
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(query, row, product) of the ``k`` best rows found for each query, as indexes."""
-    unit = queries / np.linalg.norm(queries, axis=1)[:, None]
+    """(query, row, product) of the ``k`` best rows for each query, as indexes."""
     products = queries @ rows.T
-    products[~tables.found(np.pad(unit, ((0, 0), (0, 1))))] = -np.inf
     products[query_ids[:, None] == ids] = -np.inf
     if len(ids) > k:
         # Rounding may differ by place in the matrix, so rows that nearly tie are ranked anew below.
         least = np.partition(products, len(ids) - k, axis=1)[:, len(ids) - k]
-        products[products < (least - 1e-9 * np.maximum(1, np.abs(least)))[:, None]] = -np.inf
+        rounding = 1e-12 * np.linalg.norm(queries, axis=1) * np.linalg.norm(rows, axis=1).max()
+        products[products < (least - rounding)[:, None]] = -np.inf
     query, row = np.nonzero(products > -np.inf)
     exact = (queries[query] * rows[row]).sum(axis=1)
     order = np.lexsort((ids[row], -exact, query))
@@ -113,23 +45,21 @@ def nearest(
 
 
 def nearest_vectors(
-    vectors: DataFrame, is_query: Column, k: int = NEAREST, tables: int = TABLES, projections: int = PROJECTIONS,
-    width: float = WIDTH, probes: int = PROBES, block_rows: int = BLOCK_ROWS, chunk_queries: int = CHUNK_QUERIES,
+    vectors: DataFrame, is_query: Column, k: int = NEAREST, block_rows: int = BLOCK_ROWS,
+    chunk_queries: int = CHUNK_QUERIES,
 ) -> DataFrame:
-    """The ``k`` rows of largest inner product found for each query row of ``vectors`` (vec_id, embedding).
+    """The ``k`` rows of largest inner product for each query row of ``vectors`` (vec_id, embedding).
 
     Returns (query_id, rank, vec_id, score), ranked from 1, ties to the smaller
     vec_id; a row never finds its own vec_id. Rows without a vec_id, and vectors
     that are null, zero, of another length than the longest or hold a null or
-    non-finite value take no part. Queries for which nothing is found have no rows.
+    non-finite value take no part. A query has fewer than ``k`` rows only if there are no more.
     """
     good = vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>"), is_query.alias("asks")).where(
         F.col("vec_id").isNotNull()
         & F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
         & F.exists("embedding", lambda x: x != 0))
-    norm = F.aggregate("embedding", F.lit(0.0), lambda total, x: total + x * x)
-    size, longest, count, asking = good.agg(
-        F.max(F.size("embedding")), F.sqrt(F.max(norm)), F.count("*"), F.count_if("asks")).first()
+    size, count, asking = good.agg(F.max(F.size("embedding")), F.count("*"), F.count_if("asks")).first()
     blocks, chunks = max(1, math.ceil(count / block_rows)), max(1, math.ceil(asking / chunk_queries))
     good = good.where(F.size("embedding") == (size or 0))
 
@@ -148,12 +78,9 @@ def nearest_vectors(
         if left.num_rows and right.num_rows:
             ids, points = left["vec_id"].to_numpy(), _matrix(left["embedding"])
             asked, wanted = right["vec_id"].to_numpy(), _matrix(right["embedding"])
-            scaled = points / longest
-            rest = np.sqrt(np.maximum(0, 1 - (scaled**2).sum(axis=1)))
-            index = ProbedTables(np.column_stack([scaled, rest]), tables, projections, width, probes)
             for at in range(0, len(asked), 256):
                 part = asked[at : at + 256]
-                query, row, score = nearest(ids, points, part, wanted[at : at + 256], k, index)
+                query, row, score = nearest(ids, points, part, wanted[at : at + 256], k)
                 out.append((part[query], ids[row], score))
         columns = [np.concatenate(x) for x in zip(*out)] or [np.zeros(0, np.int64)] * 2 + [np.zeros(0)]
         return pa.table(dict(zip(("query_id", "vec_id", "score"), columns)))

@@ -108,6 +108,34 @@ def test_token_counts_equal_library(odd_docs, tokenizers_dir):
         assert row["n_tokens"] == len(library.encode(row["text"] or "", add_special_tokens=False).ids)
 
 
+def nearest_lists(df, **sizes):
+    found = defaultdict(list)
+    for r in nearest_vectors.nearest_vectors(df, F.col("vec_id") % 20 == 0, **sizes).orderBy("query_id", "rank").collect():
+        found[r["query_id"]].append(r["vec_id"])
+    return found
+
+
+def brute_force(points, query):
+    product = (points * points[query]).sum(axis=1)
+    return [i for i in np.lexsort((np.arange(len(points)), -product)).tolist() if i != query][:20]
+
+
+def test_one_long_vector_hides_no_neighbours(spark):
+    points = np.random.default_rng(3).normal(size=(1500, 64))
+    points[7] *= 1e4
+    df = spark.createDataFrame(list(enumerate(points.tolist())), "vec_id long, embedding array<double>")
+    found = nearest_lists(df, block_rows=400, chunk_queries=30)
+    assert found == {query: brute_force(points, query) for query in range(0, 1500, 20)}
+
+
+def test_few_vectors_are_all_neighbours(spark):
+    points = np.random.default_rng(3).normal(size=(15, 16))
+    points[1:] = -np.abs(points[1:])
+    points[0] = np.abs(points[0])  # opposite to all others
+    df = spark.createDataFrame(list(enumerate(points.tolist())), "vec_id long, embedding array<double>")
+    assert nearest_lists(df) == {0: brute_force(points, 0)} and len(brute_force(points, 0)) == 14
+
+
 def test_nearest_vectors_reach_most_of_brute_force(spark):
     rng = np.random.default_rng(1)
     points = rng.normal(size=(1500, 16)).round(3)
