@@ -105,12 +105,14 @@ def occurrences(template: np.ndarray, words: np.ndarray, lines: list[int]) -> It
         at = end
     rest = words.copy()
     for _, low, high in sorted(groups):  # most fingerprints first
-        there = rest[max(0, low) : max(0, high + len(template))]
-        counts = np.bincount(there[there >= 0], minlength=len(wanted))[: len(wanted)]
-        if np.minimum(counts, wanted).sum() < least:
-            continue  # too few of the template's words, in whatever order
-        matched, first, after = align(template, rest, low, high)
-        if matched >= least:
+        while True:
+            there = rest[max(0, low) : max(0, high + len(template))]
+            counts = np.bincount(there[there >= 0], minlength=len(wanted))[: len(wanted)]
+            if np.minimum(counts, wanted).sum() < least:
+                break  # too few of the template's words, in whatever order
+            matched, first, after = align(template, rest, low, high)
+            if matched < least:
+                break
             yield matched, first, after
             rest[first:after] = -1
 

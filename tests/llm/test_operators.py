@@ -207,6 +207,12 @@ def test_license_body_in_a_source_comment(spark):
     assert [m["license"] for m in license_scan.find_licenses(docs).first()["licenses"]] == ["MIT"]
 
 
+def test_license_notices_in_direct_succession(spark):
+    docs = spark.createDataFrame([(1, "Released under the MIT License. " * 3)], "doc_id long, text string")
+    found = license_scan.find_licenses(docs).first()["licenses"]
+    assert [(m["license"], m["first_word"], m["after_word"]) for m in found] == [("MIT", 0, 5), ("MIT", 5, 10), ("MIT", 10, 15)]
+
+
 def test_toxicity_sees_through_disguise(spark):
     # Made-up insults stand for toxic text.
     docs = [(i, prose(i, 60) + (" you vilegrub" if i % 4 == 0 else ""), int(i % 4 == 0)) for i in range(200)]
