@@ -23,6 +23,7 @@ from pyspark.sql.types import LongType, StructField
 from hirewise.llm.columns import add_columns, texts_of
 from hirewise.llm.components import checkpointed, connected_components
 from hirewise.llm.golay import codewords_near
+from hirewise.operators.lineage import cut_lineage
 
 SHINGLE_WORDS, SEED = 4, 42
 #: The most bits in which two linked fingerprints differ; the keys below find no farther pairs.
@@ -113,13 +114,17 @@ def near_duplicate_components(
 
 
 def one_of_each_group(docs: DataFrame) -> DataFrame:
-    """The documents without near copies: of each component the row with the least doc_id.
+    """The documents without near copies: of each component exactly one row, one with the least doc_id.
 
-    Rows without a doc_id stay only where their component has none.
+    A row without a doc_id stays only where its component has none. Rows are
+    told apart by a number of their own, which is written with them so that it
+    cannot change between reads.
     """
-    kept = near_duplicate_components(docs).where(F.col("doc_id").eqNullSafe(F.col("component_id")))
-    kept = kept.select(F.col("doc_id").alias("_kept_id")).distinct()
-    return docs.join(kept, docs["doc_id"].eqNullSafe(kept["_kept_id"]), "left_semi")
+    numbered = cut_lineage(docs.withColumn("_row", F.monotonically_increasing_id()))
+    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")
+    kept = near_duplicate_components(numbered.select(place.alias("doc_id"), "text")).where(
+        F.col("doc_id._row") == F.col("component_id._row")).select("doc_id._row")
+    return numbered.join(kept, "_row", "left_semi").select(docs.columns)
 
 
 def run_near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:

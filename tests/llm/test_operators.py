@@ -27,6 +27,14 @@ def test_components_follow_chains(spark):
     assert found == {**{i: 1 for i in range(1, 41)}, 50: 50, 55: 50, 60: 50}
 
 
+def test_one_row_stays_of_each_group(spark):
+    # Made-up rows: repeated ones, equal ids with other texts, and several without an id.
+    a, b, c, d = (prose(i, 60) for i in range(20, 24))
+    rows = [(1, a), (1, a), (5, a), (1, b), (None, c), (None, c), (None, d), (7, d), (7, d), (None, b)]
+    kept = simhash_dedup.one_of_each_group(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert Counter(map(tuple, kept)) == Counter([(1, a), (1, b), (None, c), (7, d)])
+
+
 def test_keys_meet_for_every_pair_within_four_bits():
     rng = np.random.default_rng(3)
     prints = rng.integers(0, 1 << 63, 3000, dtype=np.int64)
