@@ -29,8 +29,8 @@ from hirewise.llm.columns import add_columns, texts_of
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 #: Words per recursive query, and words that a worker learns before it forgets those unused since.
 WORDS_PER_QUERY, REMEMBERED = 20_000, 200_000
-#: Lists of ids that are decoded by one query.
-DECODED_AT_ONCE = 128
+#: Ids that are decoded by one query; longer texts are put together from several.
+DECODED_AT_ONCE = 100_000
 #: The query rewrites a word once per merge, so longer words (in bytes) are merged through a heap.
 QUERY_WORD_BYTES = 64
 
@@ -164,21 +164,17 @@ class BytePairCodec:
 
     def decode(self, ids: pa.ListArray) -> list[bytes]:
         """Bytes of each list of ids."""
-        return [text for at in range(0, len(ids), DECODED_AT_ONCE) for text in self._join(ids.slice(at, DECODED_AT_ONCE))]
-
-    def _join(self, ids: pa.ListArray) -> list[bytes]:
-        lengths = np.diff(np.asarray(ids.offsets))
-        self.db.register("tokens", pa.table({
-            "row": np.repeat(np.arange(len(ids), dtype=np.int32), lengths),
-            "pos": np.arange(lengths.sum(), dtype=np.int32),
-            "token": ids.flatten(),
-        }))
-        found = self.db.sql(DECODE).to_arrow_table()
-        self.db.unregister("tokens")
-        texts = [b""] * len(ids)
-        for row, text in zip(found["row"].to_pylist(), found["hex"].to_pylist()):
-            texts[row] = bytes.fromhex(text)
-        return texts
+        tokens, rows = ids.flatten(), np.repeat(np.arange(len(ids), dtype=np.int32), np.diff(np.asarray(ids.offsets)))
+        texts: list[list[bytes]] = [[] for _ in range(len(ids))]
+        for at in range(0, len(tokens), DECODED_AT_ONCE):
+            part = tokens.slice(at, DECODED_AT_ONCE)
+            self.db.register("tokens", pa.table({
+                "row": rows[at : at + len(part)], "pos": np.arange(len(part), dtype=np.int32), "token": part}))
+            found = self.db.sql(DECODE).to_arrow_table()
+            self.db.unregister("tokens")
+            for row, text in zip(found["row"].to_pylist(), found["hex"].to_pylist()):
+                texts[row].append(bytes.fromhex(text))
+        return [b"".join(parts) for parts in texts]
 
 
 @lru_cache(maxsize=1)

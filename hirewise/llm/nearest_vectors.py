@@ -52,16 +52,16 @@ def nearest_vectors(
 
     Returns (query_id, rank, vec_id, score), ranked from 1, ties to the smaller
     vec_id; a row never finds its own vec_id. Rows without a vec_id, and vectors
-    that are null, zero, of another length than the longest or hold a null or
-    non-finite value take no part. A query has fewer than ``k`` rows only if there are no more.
+    that are null, zero or hold a null or non-finite value take no part. Vectors of
+    different lengths aren't compared. A query has fewer than ``k`` rows only if there
+    are no more. Of several queries with one vec_id the least vector asks.
     """
     good = vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>"), is_query.alias("asks")).where(
         F.col("vec_id").isNotNull()
         & F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
         & F.exists("embedding", lambda x: x != 0))
-    size, count, asking = good.agg(F.max(F.size("embedding")), F.count("*"), F.count_if("asks")).first()
+    count, asking = good.agg(F.count("*"), F.count_if("asks")).first()
     blocks, chunks = max(1, math.ceil(count / block_rows)), max(1, math.ceil(asking / chunk_queries))
-    good = good.where(F.size("embedding") == (size or 0))
 
     def dealt(n: int) -> Column:
         return F.pmod(F.xxhash64("vec_id"), F.lit(n))
@@ -69,9 +69,10 @@ def nearest_vectors(
     def each(n: int) -> Column:
         return F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n - 1).cast("long")))
 
-    rows = good.select("vec_id", "embedding", dealt(blocks).alias("block"), each(chunks).alias("chunk"))
-    queries = good.where("asks").dropDuplicates(["vec_id"]).select(
-        "vec_id", "embedding", dealt(chunks).alias("chunk"), each(blocks).alias("block"))
+    size = F.size("embedding").alias("size")
+    rows = good.select("vec_id", "embedding", size, dealt(blocks).alias("block"), each(chunks).alias("chunk"))
+    queries = good.where("asks").groupBy("vec_id").agg(F.min("embedding").alias("embedding")).select(
+        "vec_id", "embedding", size, dealt(chunks).alias("chunk"), each(blocks).alias("block"))
 
     def search(left: pa.Table, right: pa.Table) -> pa.Table:
         out: list[tuple] = []
@@ -85,7 +86,7 @@ def nearest_vectors(
         columns = [np.concatenate(x) for x in zip(*out)] or [np.zeros(0, np.int64)] * 2 + [np.zeros(0)]
         return pa.table(dict(zip(("query_id", "vec_id", "score"), columns)))
 
-    found = rows.groupBy("block", "chunk").cogroup(queries.groupBy("block", "chunk")).applyInArrow(
+    found = rows.groupBy("size", "block", "chunk").cogroup(queries.groupBy("size", "block", "chunk")).applyInArrow(
         search, "query_id long, vec_id long, score double")
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select(

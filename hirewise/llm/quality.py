@@ -19,7 +19,7 @@ from pyspark.sql.types import BinaryType, BooleanType, DoubleType, StringType, S
 
 from hirewise.llm import logistic
 from hirewise.llm.columns import add_columns, texts_of
-from hirewise.llm.word_hashes import Words, mix
+from hirewise.llm.word_hashes import Words, mix, pieces
 
 GOOD, BAD, SILENT = "g", "b", "-"
 #: Documents whose features and vote-based labels the scorer is fitted on, at most.
@@ -85,6 +85,10 @@ def pattern_probabilities(counts: dict[str, int], good_share: float = GOOD_SHARE
 
 def features(texts: pa.Array) -> np.ndarray:
     """Hashed word features of each text, as shares of its words: shape, ending, length, and repetition."""
+    return np.concatenate([np.zeros((0, FEATURES)), *(_features(part) for _, part in pieces(texts))])
+
+
+def _features(texts: pa.Array) -> np.ndarray:
     words = Words(texts)
     n, text = len(words.starts), words.texts()
     out = np.zeros((len(texts), FEATURES))

@@ -31,11 +31,13 @@ from pyspark.sql.types import BinaryType, LongType, StructField
 
 from hirewise.llm.columns import extended_schema
 from hirewise.llm.word_hashes import mix
-from hirewise.operators.partitioning import by_key, parallelism
+from hirewise.operators.partitioning import parallelism
 
 LENGTH = 100
 PHRASE = 32
 SHARD_BYTES = 6_000_000
+#: Shards that one task works on, one after another, at most.
+SHARDS_A_TASK = 4
 #: Windows that are hashed, and suffixes that are sorted, at a time.
 BLOCK = 500_000
 #: Every difference modulo the period is the difference of two members of the cover.
@@ -205,8 +207,9 @@ def remove_repeated_bytes(docs: DataFrame, length: int = LENGTH, shard_bytes: in
     schema = extended_schema(docs, added)
     total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     shards = max(1, math.ceil(total / shard_bytes))
-    dealt = by_key(docs.drop(*(f.name for f in added)).withColumn("_row", F.monotonically_increasing_id()).withColumn(
-        "_shard", F.pmod(F.xxhash64("_row"), F.lit(shards))), "_shard")
+    tasks = max(parallelism(docs), shards // SHARDS_A_TASK)
+    dealt = docs.drop(*(f.name for f in added)).withColumn("_row", F.monotonically_increasing_id()).withColumn(
+        "_shard", F.pmod(F.xxhash64("_row"), F.lit(shards))).repartition(tasks, "_shard")
 
     def count_phrases(table: pa.Table) -> pa.Table:
         found = [np.zeros(0, np.uint64)]
@@ -250,7 +253,7 @@ def remove_repeated_bytes(docs: DataFrame, length: int = LENGTH, shard_bytes: in
     stretches = dealt.groupBy("_shard").cogroup(recurring.groupBy("_shard")).applyInArrow(
         cut_stretches, "_shard long, phrase long, doc long, row long, start long, bytes binary")
     place = F.min(F.struct("doc", "row", "start", "_shard")).alias("place")
-    buckets = stretches.withColumn("bucket", F.pmod("phrase", F.lit(shards))).repartition(parallelism(docs), "bucket").groupBy(
+    buckets = stretches.withColumn("bucket", F.pmod("phrase", F.lit(shards))).repartition(tasks, "bucket").groupBy(
         "bucket", "bytes").agg(place).select("bucket", "bytes", "place.*")
 
     def sort_bucket(table: pa.Table) -> pa.Table:

@@ -6,8 +6,8 @@ bounded size:
 
 1. Of each window one short phrase is picked by its hash (equal windows pick
    equal phrases). Only windows whose phrase recurs can recur themselves.
-2. Those windows are counted over all shards, once for each shard that has them.
-   Recurring ones are confirmed, and neighbours join into passages.
+2. Those windows are counted over all shards, once for each shard that has them, by
+   96 bits of two hashes. Recurring ones are confirmed, and neighbours join into passages.
 3. Each shard compiles an Aho-Corasick automaton from its own passages, cut into
    blocks so short that every window holds a whole one, and streams its documents
    through it. A block found is extended word by word along the passage;
@@ -28,13 +28,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField
 
 from hirewise.llm.columns import extended_schema
-from hirewise.llm.word_hashes import Words, pieces
-from hirewise.operators.partitioning import by_key
+from hirewise.llm.word_hashes import Words, mix, pieces
+from hirewise.operators.partitioning import parallelism
 
 WINDOW = 35
 #: Words in the phrase that is picked from each window.
 PHRASE = 8
 SHARD_BYTES = 6_000_000
+#: Shards that one task works on, one after another, at most.
+SHARDS_A_TASK = 4
 
 
 def deal_into_shards(docs: DataFrame, shard_bytes: int = SHARD_BYTES) -> DataFrame:
@@ -45,12 +47,12 @@ def deal_into_shards(docs: DataFrame, shard_bytes: int = SHARD_BYTES) -> DataFra
     """
     total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     shards = max(1, math.ceil(total / shard_bytes))
-    return by_key(docs.withColumn("_row", F.xxhash64("doc_id", "text")).withColumn(
-        "_shard", F.pmod("_row", F.lit(shards))), "_shard")
+    return docs.withColumn("_row", F.xxhash64("doc_id", "text")).withColumn(
+        "_shard", F.pmod("_row", F.lit(shards))).repartition(max(parallelism(docs), shards // SHARDS_A_TASK), "_shard")
 
 
 def _windows(texts: pa.ChunkedArray, window: int) -> Iterator[tuple[np.ndarray, ...]]:
-    """For pieces of the texts: each window's text, first word in it, hash, and hash of its picked phrase.
+    """For pieces of the texts: each window's text, first word in it, two hashes, and hash of its picked phrase.
 
     Last come the indexes of the windows that are the first to pick a phrase at its place.
     """
@@ -59,6 +61,7 @@ def _windows(texts: pa.ChunkedArray, window: int) -> Iterator[tuple[np.ndarray,
         words = Words(part)
         hashes = words.hashes()
         first, whole = words.phrases(hashes, window)
+        check = words.phrases(mix(hashes), window)[1]
         if not len(first):
             continue
         start, short = words.phrases(hashes, phrase)
@@ -67,7 +70,7 @@ def _windows(texts: pa.ChunkedArray, window: int) -> Iterator[tuple[np.ndarray,
         choice = np.lib.stride_tricks.sliding_window_view(every[: len(hashes) - phrase + 1], window - phrase + 1)
         place = first + choice[first].argmin(axis=1)
         text = words.texts()[first]
-        yield text + at, first - words.bounds[text], whole, every[place], np.unique(place, return_index=True)[1]
+        yield text + at, first - words.bounds[text], whole, check, every[place], np.unique(place, return_index=True)[1]
 
 
 def _counted(values: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -75,9 +78,9 @@ def _counted(values: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarr
     return np.unique(np.concatenate(values or [np.zeros(0, np.uint64)]), return_index=True, return_counts=True)
 
 
-def _recurring(counts: DataFrame, key: str) -> DataFrame:
+def _recurring(counts: DataFrame, *key: str) -> DataFrame:
     """The rows of ``counts`` whose ``key`` occurs twice or more over all shards."""
-    total = F.sum("n").over(Window.partitionBy(key))
+    total = F.sum("n").over(Window.partitionBy(*key))
     return counts.withColumn("n", total).where("n > 1").drop("n")
 
 
@@ -178,28 +181,31 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW, shard_bytes:
     dealt = deal_into_shards(docs.drop(*(f.name for f in added)), shard_bytes)
 
     def count_phrases(table: pa.Table) -> pa.Table:
-        phrase, _, n = _counted([p[at] for _, _, _, p, at in _windows(table["text"], window)])
+        phrase, _, n = _counted([p[at] for *_, p, at in _windows(table["text"], window)])
         return pa.table({"_shard": np.full(len(phrase), table["_shard"][0].as_py()), "phrase": phrase.view(np.int64), "n": n})
 
     phrases = _recurring(dealt.groupBy("_shard").applyInArrow(count_phrases, "_shard long, phrase long, n long"), "phrase")
 
     def count_windows(table: pa.Table, recurring: pa.Table) -> pa.Table:
-        rows, starts, hashes = [], [], []
+        rows, starts, hashes, checks = [], [], [], []
         known = np.sort(recurring["phrase"].to_numpy().view(np.uint64))
-        for text, start, whole, phrase, _ in _windows(table["text"], window) if len(known) else ():
+        for text, start, whole, check, phrase, _ in _windows(table["text"], window) if len(known) else ():
             hit = known[np.minimum(np.searchsorted(known, phrase), len(known) - 1)] == phrase
             rows.append(text[hit])
             starts.append(start[hit])
             hashes.append(whole[hit])
+            checks.append(check[hit])
         found, first, n = _counted(hashes)
-        rows, starts = (np.concatenate(x or [np.zeros(0, np.int64)])[first] for x in (rows, starts))
+        rows, starts, checks = (np.concatenate(x or [np.zeros(0, np.int64)])[first] for x in (rows, starts, checks))
         shard = table["_shard"][0].as_py() if table.num_rows else 0
-        return pa.table({"_shard": np.full(len(found), shard), "window": found.view(np.int64), "n": n,
+        return pa.table({"_shard": np.full(len(found), shard), "window": found.view(np.int64),
+                         "check": checks.astype(np.uint32).view(np.int32), "n": n,
                          "row": table["_row"].to_numpy()[rows], "start": starts.astype(np.int32)})
 
     windows = _recurring(
         dealt.groupBy("_shard").cogroup(phrases.groupBy("_shard")).applyInArrow(
-            count_windows, "_shard long, window long, n long, row long, start int"), "window").drop("window")
+            count_windows, "_shard long, window long, check int, n long, row long, start int"),
+        "window", "check").drop("window", "check")
 
     def remove(table: pa.Table, starts: pa.Table) -> pa.Table:
         passages = _passages(table, starts, window)

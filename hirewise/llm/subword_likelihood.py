@@ -55,19 +55,22 @@ class Lattice:
     """All ways to cut a word into pieces."""
 
     def __init__(self, scores: dict[str, float]):
-        self.scores, self.longest = scores, max(map(len, scores), default=1)
+        # Beginnings of pieces lead to None, so that a search ends where no piece goes on.
+        self.scores = {p[:n]: None for p in scores for n in range(1, len(p))} | scores
         self.unknown = math.log(UNKNOWN_SHARE / CHARACTERS)
 
     def edges(self, word: str) -> list[list[tuple[int, float, str]]]:
         """For each end in the word with its start mark, the (start, score, piece) that lead there."""
-        text, get, longest = "▁" + word, self.scores.get, self.longest
-        out = []
-        for end in range(1, len(text) + 1):
-            here = [(start, score, piece) for start in range(max(0, end - longest), end)
-                    if (score := get(piece := text[start:end])) is not None]
-            if not here or here[-1][0] != end - 1:
-                here.append((end - 1, self.unknown, ""))
-            out.append(here)
+        text, scores = "▁" + word, self.scores
+        out: list[list[tuple[int, float, str]]] = [[] for _ in text]
+        for start, letter in enumerate(text):
+            if scores.get(letter) is None:
+                out[start].append((start, self.unknown, ""))
+            for end in range(start + 1, len(text) + 1):
+                if (piece := text[start:end]) not in scores:
+                    break
+                if (score := scores[piece]) is not None:
+                    out[end - 1].append((start, score, piece))
         return out
 
     @staticmethod
@@ -197,7 +200,8 @@ def score_texts(
         place = dict(zip(names, range(len(names))))
         count = found["count"].fill_null(0).to_numpy()
         log_p = np.array([lattice.log_probability(w) if p is None else p for w, p in zip(names, found["log_p"].to_pylist())])
-        whole = np.log(np.maximum(count * (1 - unseen_share), 1e-300) / max(words, 1))
+        whole = np.full(len(count), -np.inf)  # an unseen word is no piece of its own
+        np.log(count * (1 - unseen_share) / max(words, 1), out=whole, where=count > 0)
         log_p = np.logaddexp(whole, log_p + math.log(unseen_share))
         base = np.log10((count + 1) / (tokens + kinds + 1))
         parts = []

@@ -10,7 +10,9 @@ The weights found, per word of text, give the score.
 from __future__ import annotations
 
 import unicodedata
+from bisect import bisect_left
 from collections import Counter
+from itertools import accumulate
 
 import ahocorasick
 import numpy as np
@@ -24,8 +26,8 @@ from hirewise.llm.columns import add_columns, texts_of
 
 #: Labelled rows that the lexicon and its scale are learned from, at most.
 LABELLED_ROWS = 20_000
-#: Letters of a word beginning; toxic documents that must hold it; least log odds; terms at most.
-STEM_LETTERS, LEAST_DOCUMENTS, LEAST_ODDS, TERMS = (4, 5, 6), 3, 3.0, 20_000
+#: Letters of a word beginning; toxic documents that must hold it; least log odds.
+STEM_LETTERS, LEAST_DOCUMENTS, LEAST_ODDS = (4, 5, 6), 3, 3.0
 #: Everyday phrases that hold a term of the lexicon.
 EXCEPTIONS = ("trash can", "trash bag", "trash bin", "trash collection", "clown fish", "pond scum", "scum line")
 HELD_OUT_OF = 5
@@ -65,7 +67,8 @@ def stems(folded: str) -> set[str]:
 def automaton(lexicon: dict[str, float], exceptions: tuple[str, ...] = EXCEPTIONS) -> ahocorasick.Automaton:
     found = ahocorasick.Automaton()
     for stem, weight in lexicon.items():
-        found.add_word(f" {stem}", (len(stem), weight))
+        whole = " " if len(stem) < min(STEM_LETTERS) else ""  # a short term is a word, not a beginning
+        found.add_word(f" {stem}{whole}", (len(stem + whole), weight))
     for phrase in exceptions:
         found.add_word(f" {fold(phrase)} ", (len(fold(phrase)), None))
     found.make_automaton()
@@ -81,7 +84,9 @@ def density(folded: str, terms: ahocorasick.Automaton) -> float:
             excepted.append((end - length, end))
         elif best.get(end - length, (0,))[0] < length:
             best[end - length] = (length, weight)
-    total = sum(w for at, (_, w) in best.items() if not any(a - 1 <= at < b for a, b in excepted))
+    excepted.sort()
+    reach = [-1, *accumulate((b for _, b in excepted), max)]  # of the phrases that begin so far
+    total = sum(w for at, (_, w) in best.items() if reach[bisect_left(excepted, (at + 2,))] <= at)
     return total / (1 + folded.count(" ")) ** 0.5
 
 
@@ -112,7 +117,7 @@ def learn_lexicon(labelled: DataFrame) -> dict[str, float]:
         (F.col("clean") + 0.1) / (totals["clean"] + 0.2))
     terms = counts.where((F.col("stem") != "") & (F.col("toxic") >= LEAST_DOCUMENTS)).select(
         "stem", odds.alias("odds"), "toxic").where(F.col("odds") >= LEAST_ODDS)
-    return {r["stem"]: r["odds"] for r in terms.orderBy(F.desc("toxic"), "stem").limit(TERMS).collect()}
+    return {r["stem"]: r["odds"] for r in terms.collect()}
 
 
 def score_toxicity(
