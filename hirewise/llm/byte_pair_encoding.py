@@ -14,7 +14,6 @@ from __future__ import annotations
 import base64
 import heapq
 import os
-from functools import lru_cache
 
 import duckdb
 import numpy as np
@@ -177,11 +176,6 @@ class BytePairCodec:
         return [b"".join(parts) for parts in texts]
 
 
-@lru_cache(maxsize=1)
-def _codec(ranks: bytes, pattern: str) -> BytePairCodec:
-    return BytePairCodec(ranks, pattern)
-
-
 def _shared_ranks(df: DataFrame, ranks_file: str):
     with open(ranks_file, "rb") as file:
         return df.sparkSession.sparkContext.broadcast(file.read())
@@ -196,7 +190,7 @@ def encode(docs: DataFrame, ranks_file: str, pattern: str = SPLIT_PATTERN, keep_
     ranks = _shared_ranks(docs, ranks_file)
 
     def start():
-        codec = _codec(ranks.value, pattern)
+        codec = BytePairCodec(ranks.value, pattern)  # goes with its task, so that idle workers hold no memory
         return lambda batch: {"ids": codec.encode(texts_of(batch, "text"))}
 
     return add_columns(docs, [StructField("ids", ArrayType(IntegerType()))], start, () if keep_text else ("text",))
@@ -207,7 +201,7 @@ def decode(encoded: DataFrame, ranks_file: str, pattern: str = SPLIT_PATTERN) ->
     ranks = _shared_ranks(encoded, ranks_file)
 
     def start():
-        codec = _codec(ranks.value, pattern)
+        codec = BytePairCodec(ranks.value, pattern)  # goes with its task, so that idle workers hold no memory
 
         def compute(batch: pa.RecordBatch) -> dict[str, pa.Array]:
             ids = pa.array([x or [] for x in batch.column("ids").to_pylist()], pa.list_(pa.int32())) \
@@ -224,7 +218,7 @@ def round_trip(docs: DataFrame, ranks_file: str, pattern: str = SPLIT_PATTERN, k
     ranks = _shared_ranks(docs, ranks_file)
 
     def start():
-        codec = _codec(ranks.value, pattern)
+        codec = BytePairCodec(ranks.value, pattern)  # goes with its task, so that idle workers hold no memory
 
         def compute(batch: pa.RecordBatch) -> dict[str, pa.Array]:
             ids = codec.encode(texts_of(batch, "text"))

@@ -43,6 +43,8 @@ def add_columns(
             for at in range(0, batch.num_rows, rows):
                 part = batch.slice(at, rows)
                 yield with_arrays(part, names, compute(part))
+        del compute
+        pa.default_memory_pool().release_unused()
 
     return df.mapInArrow(run, schema)
 

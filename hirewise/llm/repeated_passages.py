@@ -34,9 +34,9 @@ from hirewise.operators.partitioning import parallelism
 WINDOW = 35
 #: Words in the phrase that is picked from each window.
 PHRASE = 8
-SHARD_BYTES = 6_000_000
+SHARD_BYTES = 4_000_000
 #: Shards that one task works on, one after another, at most.
-SHARDS_A_TASK = 4
+SHARDS_A_TASK = 6
 
 
 def deal_into_shards(docs: DataFrame, shard_bytes: int = SHARD_BYTES) -> DataFrame:
