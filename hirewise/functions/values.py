@@ -78,6 +78,7 @@ def timestamp_text(text: Column, keep_wall_clock: bool) -> Column:
 
     fraction = F.regexp_extract(text, r"^.{19}(\.\d{1,6})", 1)
     seconds = F.concat(F.substring(text, 18, 2), fraction).try_cast("decimal(8,6)")
+    seconds = F.when(seconds < 60, seconds)  # the function below would take 60 for the next minute
     local = F.call_function(
         "try_make_timestamp_ntz",
         num(1, 4),

@@ -13,19 +13,48 @@ as a few distributed rounds:
    earlier unit sharing a key with an admitted unit was decided before it and
    rejected, so each round decides exactly as the sequential pass would.
 
-Rounds grow with the longest chain of conflicting units, not with the data.
+Rounds grow with the longest chain of conflicting units. Once the contested claims
+left are few enough for one task, they are decided in one ordered pass instead, so a
+long chain of resent batches takes no more jobs than a short one.
 Each round's remaining work is checkpointed to keep the plan short.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hirewise.operators.lineage import cut_lineage
 
 
-def admit_in_order(candidates: DataFrame, keys: DataFrame) -> DataFrame:
+#: Claims (a unit's keys, counted one by one) that one task decides in order.
+CLAIMS_AT_ONCE = 1_000_000
+
+
+def _first_come(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Units whose keys no admitted unit before them has; the units come in order."""
+    taken: set[str] = set()
+    for batch in batches:
+        won = []
+        for unit, keys in zip(batch.column("unit"), batch.column("keys").to_pylist()):
+            if taken.isdisjoint(keys):
+                taken.update(keys)
+                won.append(unit)
+        yield pa.RecordBatch.from_arrays([pa.array([u.as_py() for u in won], batch.column("unit").type)], ["unit"])
+
+
+def _ordered_pass(claims: DataFrame) -> DataFrame:
+    """(unit, ord) of the units in ``claims`` (unit, ord, kind, key) that one pass in order admits."""
+    units = claims.groupBy("unit", "ord").agg(F.collect_list(F.concat("kind", F.lit(":"), "key")).alias("keys"))
+    won = units.repartition(1).sortWithinPartitions("ord").select("unit", "keys").mapInArrow(
+        _first_come, f"unit {claims.schema['unit'].dataType.simpleString()}")
+    return claims.select("unit", "ord").distinct().join(won, "unit", "left_semi")
+
+
+def admit_in_order(candidates: DataFrame, keys: DataFrame, claims_at_once: int = CLAIMS_AT_ONCE) -> DataFrame:
     """Units admitted in order among ``candidates``.
 
     ``candidates``: (unit, ord) for units that passed every check of their own
@@ -40,7 +69,7 @@ def admit_in_order(candidates: DataFrame, keys: DataFrame) -> DataFrame:
     remaining = cut_lineage(edges.join(contested_keys, ["kind", "key"], "left_semi"))
     contested_units = remaining.select("unit").distinct()
     admitted = candidates.join(contested_units, "unit", "left_anti").select("unit", "ord")
-    while not remaining.isEmpty():  # each round decides at least the first unit
+    while (left := remaining.count()) > claims_at_once:  # each round decides at least the first unit
         first_on_key = remaining.groupBy("kind", "key").agg(F.min("ord").alias("_first"))
         verdict = (
             remaining.join(first_on_key, ["kind", "key"], "inner")
@@ -55,7 +84,7 @@ def admit_in_order(candidates: DataFrame, keys: DataFrame) -> DataFrame:
         )
         admitted = admitted.unionByName(state.where("_wins").select("unit", "ord").distinct())
         remaining = state.where(~F.col("_wins") & F.col("_blocked").isNull()).select("unit", "ord", "kind", "key")
-    return admitted
+    return admitted.unionByName(_ordered_pass(remaining)) if left else admitted
 
 
 def clashes_with_admitted(keys: DataFrame, units: DataFrame, admitted: DataFrame) -> DataFrame:
@@ -93,7 +122,11 @@ def decide_units(units: DataFrame, keys: DataFrame, stored_keys: DataFrame) -> D
     an earlier admitted unit, else ``late``, else 'name_exists' likewise for
     names, else NULL (admitted).
     """
-    stored_clash = keys.join(stored_keys, ["kind", "key"], "left_semi").groupBy("unit").agg(
+    # The claimed keys are written first: with their size known, Spark sends a small load's keys to the
+    # stored rows instead of moving those.
+    claimed = cut_lineage(keys.select("kind", "key").distinct())
+    held = stored_keys.join(claimed, ["kind", "key"]).select("kind", "key")
+    stored_clash = keys.join(held, ["kind", "key"], "left_semi").groupBy("unit").agg(
         F.bool_or(F.col("kind") == "id").alias("_stored_id"),
         F.bool_or(F.col("kind") == "name").alias("_stored_name"),
     )

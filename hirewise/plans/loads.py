@@ -24,7 +24,9 @@ from hirewise.operators.ledger import AppendLedger
 from hirewise.operators.lineage import cut_lineage, pin_utc
 from hirewise.plans.batches import key_structs, stored_key_table
 from hirewise.sources.landing import FILE_SCHEMAS, line_ids, lines_of, parse_lines, requested_files
-from hirewise.sources.tables import STORED_TABLES, HiringData, read_table
+from hirewise.sources.csv_files import read_folder
+from hirewise.sources.storage import exists
+from hirewise.sources.tables import STORED_TABLES, HiringData, current_path, read_table, table_path, write_table
 
 KNOWN_TABLES = list(FILE_SCHEMAS)
 NAME_COLUMN = {"departments": "department", "jobs": "job"}
@@ -123,7 +125,9 @@ def primary_key_check(lines: DataFrame, requests: DataFrame, hires: DataFrame) -
     repeated = per_id.where(F.col("lines") >= 2).select(
         "file_name", "id", F.lit("repeated_in_file").alias("reason"), "lines"
     )
-    stored = per_id.join(hires.select("id"), "id", "left_semi").select(
+    # Written first, so that Spark knows the size and sends few ids to the stored rows instead of moving those.
+    sent = cut_lineage(rows.select("id").distinct())
+    stored = per_id.join(hires.select("id").join(sent, "id"), "id", "left_semi").select(
         "file_name", "id", F.lit("already_stored").alias("reason"), "lines"
     )
     return repeated.unionByName(stored)
@@ -159,8 +163,11 @@ class TableUnits:
     stored_keys: DataFrame  # kind, key
 
     def rows_of(self, loads: DataFrame, stored: DataFrame, *more_ids: DataFrame) -> DataFrame:
-        """The rows that the requests in ``loads`` (request_id, file_name) add, each with an id."""
-        rows = self.parsed.join(loads, "file_name", "inner")
+        """The rows that the requests in ``loads`` (request_id, file_name) add, each with an id.
+
+        ``sent_id`` is the id in the file, NULL where the row had none.
+        """
+        rows = self.parsed.join(loads, "file_name", "inner").withColumn("sent_id", F.col("id").cast("long"))
         return with_assigned_ids(rows, stored, *more_ids, order=("request_id", "file_name", "line_no"))
 
 
@@ -293,6 +300,27 @@ def load_all_requests(
     return out
 
 
+def migrate_folder(spark: SparkSession, warehouse: str, folder: str, requests: DataFrame) -> DataFrame:
+    """Load the CSV files of a folder into the warehouse, one outcome per request.
+
+    Stored tables that are absent start empty. ``requests`` (request_id,
+    table_name, file_name, requested_at) name files of the folder; safe to run
+    again after a stop. Returns what :func:`load_all_requests` returns.
+    """
+    for name, spec in STORED_TABLES.items():
+        if not exists(spark, current_path(spark, warehouse, name)):
+            write_table(spark.createDataFrame([], spec.schema), table_path(warehouse, name), by_year=False)
+    return load_all_requests(spark, warehouse, requests, *read_folder(spark, folder))
+
+
+def load_csv_file(spark: SparkSession, warehouse: str, table_name: str, path: str) -> int:
+    """Load the CSV file at ``path`` into a stored table; raises and returns what :func:`load_csv` does."""
+    if table_name in KNOWN_TABLES and not exists(spark, path):
+        raise MissingFileError(f"file not found: {path!r}")
+    known = read_folder(spark, path) if table_name in KNOWN_TABLES else (None, None)
+    return load_csv(spark, warehouse, table_name, path.rstrip("/").rsplit("/", 1)[-1], *known)
+
+
 def load_csv(
     spark: SparkSession, warehouse: str, table_name: str, file_name: str, landing_files: DataFrame, lines: DataFrame
 ) -> int:

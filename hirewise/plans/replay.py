@@ -11,6 +11,8 @@ in any batch, so they never clash.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,10 +21,12 @@ from hirewise.operators.ledger import AppendLedger
 from hirewise.operators.lineage import cut_lineage, pin_utc
 from hirewise.plans.batches import route_units
 from hirewise.functions.values import json_integer, json_kind
-from hirewise.plans.loads import KNOWN_TABLES, table_units
+from hirewise.plans.loads import KNOWN_TABLES, NAME_COLUMN, table_units
+from hirewise.plans.reports import departments_above_average, quarterly_hires
 from hirewise.sources.batch_log import ROUTE_FIELDS, ROUTE_TABLE, distinct_batches, elements, field_value, parse_bodies
 from hirewise.sources.landing import line_ids
-from hirewise.sources.tables import STORED_TABLES, HiringData, read_table
+from hirewise.sources.storage import new_release, publish
+from hirewise.sources.tables import STORED_TABLES, HiringData, hires_in_year, read_table
 
 TABLE_ROUTE = {table: route for route, table in ROUTE_TABLE.items()}
 
@@ -38,19 +42,21 @@ def largest_id(lines: DataFrame, log: DataFrame, stored: dict[str, DataFrame]) -
 
 def decide_history(
     requests: DataFrame, landing_files: DataFrame, lines: DataFrame, log: DataFrame, stored: dict[str, DataFrame],
-    ceiling: DataFrame,
+    ceiling: DataFrame, tables: Iterable[str] = KNOWN_TABLES,
 ) -> tuple[DataFrame, dict[str, DataFrame]]:
-    """Decisions of every event and the rows each table receives.
+    """Decisions of every event and the rows that each of ``tables`` receives.
 
     decisions: table_name, event ('load' or 'batch'), event_id, accepted, inserted.
+    rows: the table's columns, after where each row came from: source ('csv' or
+    'batch'), event_id, position (line number, or place in the batch from 0) and
+    sent_id (the id as sent, NULL for CSV rows without one).
     CSV rows without an id are numbered above ``ceiling`` (one row with ``id``).
     """
     pin_utc(requests.sparkSession)
-    batch_units = {t: route_units(log, stored[t], TABLE_ROUTE[t]) for t in KNOWN_TABLES}
     decisions, rows = None, {}
-    for t in KNOWN_TABLES:
+    for t in tables:
         tu = table_units(requests, landing_files, lines, stored[t], t)
-        bu = batch_units[t]
+        bu = route_units(log, stored[t], TABLE_ROUTE[t])
         load_units = tu.units.select(
             F.concat(F.lit("L"), F.col("request_id").cast("string")).alias("unit"),
             F.struct(F.col("requested_at").alias("at"), F.lit(0).alias("kind"), F.col("request_id").alias("id")).alias(
@@ -95,8 +101,12 @@ def decide_history(
             F.col("event_id").alias("batch_id")
         )
         rows[t] = (
-            tu.rows_of(load_files, stored[t], ceiling).select(*columns)
-            .unionByName(bu.typed.join(accepted_batches, "batch_id", "left_semi").select(*columns))
+            tu.rows_of(load_files, stored[t], ceiling).select(
+                F.lit("csv").alias("source"), F.col("request_id").alias("event_id"), F.col("line_no").alias("position"),
+                "sent_id", *columns)
+            .unionByName(bu.typed.join(accepted_batches, "batch_id", "left_semi").select(
+                F.lit("batch").alias("source"), F.col("batch_id").alias("event_id"), F.col("pos").cast("long").alias("position"),
+                F.col("id").alias("sent_id"), *columns))
         )
     return decisions, rows
 
@@ -126,7 +136,8 @@ def replay_service_log(
     if done is None or not (new_requests.isEmpty() and new_log.isEmpty()):
         stored = {t: read_table(spark, warehouse, t) for t in KNOWN_TABLES}
         ceiling = largest_id(lines, log, stored)
-        ledger.commit(*decide_history(new_requests, landing_files, lines, new_log, stored, ceiling))
+        decisions, rows = decide_history(new_requests, landing_files, lines, new_log, stored, ceiling)
+        ledger.commit(decisions, {t: rows[t].select(*STORED_TABLES[t].columns) for t in rows})
         done = ledger.decisions()
     tallies = done.groupBy("table_name").agg(
         F.count_if(F.col("accepted") & (F.col("event") == "load")).alias("loads"),
@@ -146,6 +157,58 @@ def replay_service_log(
     )
 
 
+def hire_lineage(
+    requests: DataFrame, landing_files: DataFrame, lines: DataFrame, log: DataFrame, stored: dict[str, DataFrame]
+) -> DataFrame:
+    """Every hire that the history adds to the stored ones, with the CSV line or batch record it came from."""
+    ceiling = largest_id(lines, log, stored)
+    _, rows = decide_history(requests, landing_files, lines, log, stored, ceiling, ["hired_employees"])
+    return rows["hired_employees"]
+
+
+def restore_as_of(
+    spark: SparkSession, backup: str, target: str, requests: DataFrame, landing_files: DataFrame, lines: DataFrame,
+    log: DataFrame, as_of: str,
+) -> DataFrame:
+    """Write to ``target`` the tables in ``backup`` with all events up to ``as_of`` applied.
+
+    ``as_of`` is a UTC time. The three restored tables become visible together;
+    ``backup`` stays as it is. Returns their rows: table_name, sent_id (NULL for
+    CSV rows that had no id), id, name, datetime, department_id, job_id.
+    """
+    pin_utc(spark)
+    moment = F.lit(as_of).cast("timestamp")
+    stored = {t: read_table(spark, backup, t) for t in KNOWN_TABLES}
+    ceiling = largest_id(lines, log, stored)
+    _, added = decide_history(requests.where(F.col("requested_at") <= moment), landing_files, lines,
+                              log.where(F.col("received_at") <= moment), stored, ceiling)
+    release = new_release(spark, target)
+    out = None
+    for t in KNOWN_TABLES:
+        columns = STORED_TABLES[t].columns
+        rows = stored[t].withColumn("sent_id", F.col("id")).unionByName(added[t].select("sent_id", *columns))
+        path = f"{release}/{t}.parquet"
+        rows.write.parquet(path)
+        part = spark.read.schema(rows.schema).parquet(path).withColumnRenamed(NAME_COLUMN.get(t, "name"), "name").withColumn(
+            "table_name", F.lit(t))
+        out = part if out is None else out.unionByName(part, allowMissingColumns=True)
+    publish(spark, release)
+    return out.select("table_name", "sent_id", "id", "name", *(
+        F.col(f.name).cast(f.dataType) for f in STORED_TABLES["hired_employees"].schema.fields[2:]))
+
+
+def yearly_reports(spark: SparkSession, warehouse: str, year: int = 2021) -> DataFrame:
+    """Both yearly reports over a warehouse, as one table; of a fact laid out by year only that year's files are read.
+
+    ``report`` names the report; columns that it lacks are NULL.
+    """
+    hires = hires_in_year(spark, warehouse, year)
+    departments, jobs = (read_table(spark, warehouse, t) for t in ("departments", "jobs"))
+    return quarterly_hires(hires, departments, jobs, year).withColumn("report", F.lit("quarterly_hires")).unionByName(
+        departments_above_average(hires, departments, year).withColumn("report", F.lit("departments_above_average")),
+        allowMissingColumns=True).select("report", "id", "department", "job", "Q1", "Q2", "Q3", "Q4", "hired")
+
+
 def replay_counts(spark: SparkSession, root: str) -> DataFrame:
     """Row counts, loads and batches per table that a replay would give, without writing."""
     t = HiringData(spark, root)
@@ -167,3 +230,9 @@ def replay_counts(spark: SparkSession, root: str) -> DataFrame:
         F.coalesce("loads", F.lit(0)).cast("long").alias("loads"),
         F.coalesce("batches", F.lit(0)).cast("long").alias("batches"),
     )
+
+
+def run_hire_lineage(spark: SparkSession, root: str) -> DataFrame:
+    t = HiringData(spark, root)
+    stored = {name: t.table(name) for name in KNOWN_TABLES}
+    return hire_lineage(t.load_requests, t.landing_files, t.landing_lines, t.batch_log, stored)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from hirewise.functions.calendar import in_year, quarter_counts
 from hirewise.operators.scalars import attach_group_stat
-from hirewise.sources.tables import HiringData
+from hirewise.sources.tables import HiringData, hires_in_year
 
 
 def joined_hires(hires: DataFrame, departments: DataFrame, jobs: DataFrame) -> DataFrame:
@@ -201,7 +201,7 @@ def top_jobs_per_department(
 
 def run_quarterly_hires(spark: SparkSession, root: str, year: int = 2021) -> DataFrame:
     t = HiringData(spark, root)
-    return quarterly_hires(t.hires, t.departments, t.jobs, year)
+    return quarterly_hires(hires_in_year(spark, root, year), t.departments, t.jobs, year)
 
 
 def run_quarterly_hires_all_years(spark: SparkSession, root: str) -> DataFrame:
@@ -211,7 +211,7 @@ def run_quarterly_hires_all_years(spark: SparkSession, root: str) -> DataFrame:
 
 def run_departments_above_average(spark: SparkSession, root: str, year: int = 2021) -> DataFrame:
     t = HiringData(spark, root)
-    return departments_above_average(t.hires, t.departments, year)
+    return departments_above_average(hires_in_year(spark, root, year), t.departments, year)
 
 
 def run_departments_above_average_by_year(spark: SparkSession, root: str) -> DataFrame:

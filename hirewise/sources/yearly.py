@@ -5,17 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hirewise.sources.tables import HIRED_EMPLOYEES
-
-YEAR = "hire_year"
+from hirewise.sources.tables import HIRED_EMPLOYEES, YEAR, write_table
 
 
 def write_by_year(hires: DataFrame, path: str) -> None:
-    """Write hires to a new folder, one subfolder for each calendar year and one for undated rows.
-
-    Nothing is shuffled: each task writes its own file for each year it holds.
-    """
-    hires.withColumn(YEAR, F.year("datetime")).write.partitionBy(YEAR).parquet(path)
+    """Write hires to a new folder, one subfolder for each calendar year and one for undated rows."""
+    write_table(hires, path, by_year=True)
 
 
 def read_by_year(spark: SparkSession, path: str, year: int | None = None) -> DataFrame:
