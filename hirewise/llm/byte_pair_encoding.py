@@ -14,6 +14,7 @@ from __future__ import annotations
 import base64
 import heapq
 import os
+from functools import lru_cache
 
 import duckdb
 import numpy as np
@@ -176,6 +177,11 @@ class BytePairCodec:
         return [b"".join(parts) for parts in texts]
 
 
+@lru_cache(maxsize=1)
+def _codec(ranks: bytes, pattern: str) -> BytePairCodec:
+    return BytePairCodec(ranks, pattern)
+
+
 def _shared_ranks(df: DataFrame, ranks_file: str):
     with open(ranks_file, "rb") as file:
         return df.sparkSession.sparkContext.broadcast(file.read())
@@ -190,7 +196,7 @@ def encode(docs: DataFrame, ranks_file: str, pattern: str = SPLIT_PATTERN, keep_
     ranks = _shared_ranks(docs, ranks_file)
 
     def start():
-        codec = BytePairCodec(ranks.value, pattern)  # goes with its task, so that idle workers hold no memory
+        codec = _codec(ranks.value, pattern)
         return lambda batch: {"ids": codec.encode(texts_of(batch, "text"))}
 
     return add_columns(docs, [StructField("ids", ArrayType(IntegerType()))], start, () if keep_text else ("text",))
@@ -201,7 +207,7 @@ def decode(encoded: DataFrame, ranks_file: str, pattern: str = SPLIT_PATTERN) ->
     ranks = _shared_ranks(encoded, ranks_file)
 
     def start():
-        codec = BytePairCodec(ranks.value, pattern)  # goes with its task, so that idle workers hold no memory
+        codec = _codec(ranks.value, pattern)
 
         def compute(batch: pa.RecordBatch) -> dict[str, pa.Array]:
             ids = pa.array([x or [] for x in batch.column("ids").to_pylist()], pa.list_(pa.int32())) \
@@ -213,12 +219,19 @@ def decode(encoded: DataFrame, ranks_file: str, pattern: str = SPLIT_PATTERN) ->
     return add_columns(encoded, [StructField("decoded", BinaryType())], start, rows=256)
 
 
-def round_trip(docs: DataFrame, ranks_file: str, pattern: str = SPLIT_PATTERN, keep_text: bool = True) -> DataFrame:
-    """Add ``ids`` as :func:`encode` does and ``decoded`` as :func:`decode` does, with one codec for both."""
+def round_trip(
+    docs: DataFrame, ranks_file: str, pattern: str = SPLIT_PATTERN, keep_text: bool = True, keep_codec: bool = True
+) -> DataFrame:
+    """Add ``ids`` as :func:`encode` does and ``decoded`` as :func:`decode` does, with one codec for both.
+
+    Workers keep the codec and the words it has learned for their next task.
+    Without ``keep_codec`` it goes with its task, which takes more time but leaves
+    the memory to other stages of the same application.
+    """
     ranks = _shared_ranks(docs, ranks_file)
 
     def start():
-        codec = BytePairCodec(ranks.value, pattern)  # goes with its task, so that idle workers hold no memory
+        codec = (_codec if keep_codec else BytePairCodec)(ranks.value, pattern)
 
         def compute(batch: pa.RecordBatch) -> dict[str, pa.Array]:
             ids = codec.encode(texts_of(batch, "text"))
