@@ -61,7 +61,7 @@ def tokenize(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """
     ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
     others = [c for c in docs.columns if c not in ("ids", "n_tokens", "text")]
-    return round_trip(packed(docs), ranks, keep_text=False).select(
+    return round_trip(packed(docs), ranks, keep_text=False, keep_codec=False).select(
         *(F.col("_others").getField(c).alias(c) for c in others),
         "ids", F.size("ids").alias("n_tokens"), F.decode("decoded", "UTF-8").alias("text"))
 
