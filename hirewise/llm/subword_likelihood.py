@@ -35,6 +35,8 @@ TURNS = 1
 COUNTED_AT_ONCE = 400_000
 #: Share of the probability that is kept for characters outside the vocabulary, over all of Unicode.
 UNKNOWN_SHARE, CHARACTERS = 1e-6, 0x110000
+#: Words of a smaller probability are fitted in log space.
+LEAST_PLAIN = 1e-200
 
 _LOWER = bytes(c + 32 if 65 <= c <= 90 else c for c in range(256))
 
@@ -57,6 +59,7 @@ class Lattice:
     def __init__(self, scores: dict[str, float]):
         # Beginnings of pieces lead to None, so that a search ends where no piece goes on.
         self.scores = {p[:n]: None for p in scores for n in range(1, len(p))} | scores
+        self.weights = {p: score if score is None else math.exp(score) for p, score in self.scores.items()}
         self.unknown = math.log(UNKNOWN_SHARE / CHARACTERS)
 
     def edges(self, word: str) -> list[list[tuple[int, float, str]]]:
@@ -88,6 +91,29 @@ class Lattice:
 
     def expected(self, word: str, count: float, into: dict[str, float]) -> None:
         """Add how often each piece is expected in ``count`` uses of the word."""
+        text, weights, unknown = "▁" + word, self.weights, math.exp(self.unknown)
+        before, found = [1.0] + [0.0] * len(text), []
+        for start, letter in enumerate(text):
+            here = before[start]
+            if weights.get(letter) is None:
+                before[start + 1] += here * unknown
+                found.append((start, start + 1, unknown, ""))
+            for end in range(start + 1, len(text) + 1):
+                if (piece := text[start:end]) not in weights:
+                    break
+                if weight := weights[piece]:
+                    before[end] += here * weight
+                    found.append((start, end, weight, piece))
+        if before[-1] < LEAST_PLAIN:
+            return self._expected_in_logs(word, count, into)
+        share = [0.0] * len(text) + [count / before[-1]]
+        for start, end, weight, piece in reversed(found):
+            use = share[end] * weight
+            share[start] += use
+            into[piece] = into.get(piece, 0.0) + use * before[start]
+
+    def _expected_in_logs(self, word: str, count: float, into: dict[str, float]) -> None:
+        """The same for words too unlikely for plain probabilities."""
         edges = self.edges(word)
         before = self.forward(edges)
         share = [0.0] * len(edges) + [count]
