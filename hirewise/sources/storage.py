@@ -40,10 +40,15 @@ def new_release(spark: SparkSession, root: str) -> str:
     return f"{root.rstrip('/')}/{RELEASES}/{max(taken, default=0) + 1:08d}"
 
 
+def create_empty(spark: SparkSession, path: str) -> None:
+    """Create an empty file, and its folder where absent."""
+    fs, hpath = _open(spark, path)
+    fs.create(hpath).close()
+
+
 def publish(spark: SparkSession, release: str) -> None:
     """Make all tables of a release current, by creating one empty file."""
-    fs, hpath = _open(spark, f"{release}/{PUBLISHED}")
-    fs.create(hpath).close()
+    create_empty(spark, f"{release}/{PUBLISHED}")
 
 
 def released_path(spark: SparkSession, root: str, table_file: str) -> str | None:
