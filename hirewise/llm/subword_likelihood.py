@@ -57,23 +57,23 @@ class Lattice:
     """All ways to cut a word into pieces."""
 
     def __init__(self, scores: dict[str, float]):
-        # Beginnings of pieces lead to None, so that a search ends where no piece goes on.
-        self.scores = {p[:n]: None for p in scores for n in range(1, len(p))} | scores
-        self.weights = {p: score if score is None else math.exp(score) for p, score in self.scores.items()}
+        # Endings of pieces lead to None, so that a search back from a place ends where no piece goes on.
+        self.scores = {p[n:]: None for p in scores for n in range(1, len(p))} | scores
+        self.weights = {p[:n]: None for p in scores for n in range(1, len(p))} | {p: math.exp(s) for p, s in scores.items()}
         self.unknown = math.log(UNKNOWN_SHARE / CHARACTERS)
 
     def edges(self, word: str) -> list[list[tuple[int, float, str]]]:
         """For each end in the word with its start mark, the (start, score, piece) that lead there."""
         text, scores = "▁" + word, self.scores
-        out: list[list[tuple[int, float, str]]] = [[] for _ in text]
-        for start, letter in enumerate(text):
-            if scores.get(letter) is None:
-                out[start].append((start, self.unknown, ""))
-            for end in range(start + 1, len(text) + 1):
+        out: list[list[tuple[int, float, str]]] = []
+        for end in range(1, len(text) + 1):
+            here = [(end - 1, self.unknown, "")] if scores.get(text[end - 1]) is None else []
+            for start in range(end - 1, -1, -1):
                 if (piece := text[start:end]) not in scores:
                     break
                 if (score := scores[piece]) is not None:
-                    out[end - 1].append((start, score, piece))
+                    here.append((start, score, piece))
+            out.append(here)
         return out
 
     @staticmethod
@@ -86,8 +86,31 @@ class Lattice:
             total.append(most if len(ways) == 1 else most + math.log(sum([math.exp(w - most) for w in ways])))
         return total
 
-    def log_probability(self, word: str) -> float:
-        return self.forward(self.edges(word))[-1]
+    def log_probabilities(self, words: list[str]) -> list[float]:
+        """Log probability of each word over all its cuts.
+
+        The words are taken in order, and each goes on from the beginning that it shares with the one before.
+        """
+        scores, unknown, exp = self.scores, self.unknown, math.exp
+        found, total, last = [0.0] * len(words), [0.0], ""
+        for i in sorted(range(len(words)), key=words.__getitem__):
+            text, same = "▁" + words[i], 0
+            for a, b in zip(text, last):
+                if a != b:
+                    break
+                same += 1
+            del total[same + 1:]
+            for end in range(same + 1, len(text) + 1):
+                ways = [total[-1] + unknown] if scores.get(text[end - 1]) is None else []
+                for start in range(end - 1, -1, -1):
+                    if (piece := text[start:end]) not in scores:
+                        break
+                    if (score := scores[piece]) is not None:
+                        ways.append(total[start] + score)
+                most = max(ways)
+                total.append(most if len(ways) == 1 else most + math.log(sum([exp(w - most) for w in ways])))
+            found[i], last = total[-1], text
+        return found
 
     def expected(self, word: str, count: float, into: dict[str, float]) -> None:
         """Add how often each piece is expected in ``count`` uses of the word."""
@@ -213,7 +236,7 @@ def score_texts(
         lattice = Lattice(model.value)
         for batch in batches:
             yield pa.RecordBatch.from_arrays(
-                [*batch.columns, pa.array([lattice.log_probability(w) for w in batch.column("word").to_pylist()], pa.float64())],
+                [*batch.columns, pa.array(lattice.log_probabilities(batch.column("word").to_pylist()), pa.float64())],
                 ["word", "count", "log_p"])
 
     used = dealt.groupBy("_shard").applyInArrow(list_words, "_shard long, word string")
@@ -225,7 +248,9 @@ def score_texts(
         names = found["word"].to_pylist()
         place = dict(zip(names, range(len(names))))
         count = found["count"].fill_null(0).to_numpy()
-        log_p = np.array([lattice.log_probability(w) if p is None else p for w, p in zip(names, found["log_p"].to_pylist())])
+        log_p = found["log_p"].to_numpy().copy()
+        unseen = np.flatnonzero(count == 0)
+        log_p[unseen] = lattice.log_probabilities([names[i] for i in unseen.tolist()])
         whole = np.full(len(count), -np.inf)  # an unseen word is no piece of its own
         np.log(count * (1 - unseen_share) / max(words, 1), out=whole, where=count > 0)
         log_p = np.logaddexp(whole, log_p + math.log(unseen_share))

@@ -164,7 +164,9 @@ def test_nearest_vectors_reach_most_of_brute_force(spark):
 def test_likelihood_sums_over_all_cuts():
     lattice = subword_likelihood.Lattice({p: math.log(w) for p, w in {"▁": 0.1, "▁a": 0.2, "a": 0.3, "b": 0.2, "ab": 0.2}.items()})
     cuts = 0.1 * 0.3 * 0.2 + 0.1 * 0.2 + 0.2 * 0.2
-    assert math.isclose(lattice.log_probability("ab"), math.log(cuts))
+    together = lattice.log_probabilities(["b", "ab", "aab", "ab", ""])
+    assert math.isclose(together[1], math.log(cuts))
+    assert together == [lattice.log_probabilities([word])[0] for word in ["b", "ab", "aab", "ab", ""]]
 
 
 def test_likelihood_counts(odd_docs, tokenizers_dir):
