@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import math
 import os
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -35,8 +36,8 @@ TURNS = 1
 COUNTED_AT_ONCE = 400_000
 #: Share of the probability that is kept for characters outside the vocabulary, over all of Unicode.
 UNKNOWN_SHARE, CHARACTERS = 1e-6, 0x110000
-#: Words of a smaller probability are fitted in log space.
-LEAST_PLAIN = 1e-200
+#: Letters in one table of words, and the mark of a place without one.
+LETTERS_AT_ONCE, NO_LETTER = 300_000, (1 << 21) - 1
 
 _LOWER = bytes(c + 32 if 65 <= c <= 90 else c for c in range(256))
 
@@ -54,97 +55,120 @@ def read_pieces(model_file: str) -> dict[str, float]:
 
 
 class Lattice:
-    """All ways to cut a word into pieces."""
+    """All ways to cut words into pieces, followed for many words at a time.
+
+    Words stand side by side in a table of letters, one word a column, so that one step of the recursion
+    goes over all of them. The pieces form a tree; ``nodes`` numbers it by the letters that lead there.
+    """
 
     def __init__(self, scores: dict[str, float]):
-        # Endings of pieces lead to None, so that a search back from a place ends where no piece goes on.
-        self.scores = {p[n:]: None for p in scores for n in range(1, len(p))} | scores
-        self.weights = {p[:n]: None for p in scores for n in range(1, len(p))} | {p: math.exp(s) for p, s in scores.items()}
-        self.unknown = math.log(UNKNOWN_SHARE / CHARACTERS)
-
-    def edges(self, word: str) -> list[list[tuple[int, float, str]]]:
-        """For each end in the word with its start mark, the (start, score, piece) that lead there."""
-        text, scores = "▁" + word, self.scores
-        out: list[list[tuple[int, float, str]]] = []
-        for end in range(1, len(text) + 1):
-            here = [(end - 1, self.unknown, "")] if scores.get(text[end - 1]) is None else []
-            for start in range(end - 1, -1, -1):
-                if (piece := text[start:end]) not in scores:
-                    break
-                if (score := scores[piece]) is not None:
-                    here.append((start, score, piece))
-            out.append(here)
-        return out
+        self.nodes = {"": 0}
+        steps = {}
+        for piece in scores:
+            for n in range(1, len(piece) + 1):
+                if (beginning := piece[:n]) not in self.nodes:
+                    steps[self.nodes[piece[: n - 1]] << 21 | ord(piece[n - 1])] = self.nodes[beginning] = len(self.nodes)
+        self.steps = np.array([*sorted(steps), np.iinfo(np.int64).max])
+        self.next = np.array([steps[k] for k in self.steps[:-1].tolist()] + [0])
+        #: Log weight of the piece that ends at each node, if any, and last that of an unknown character.
+        self.scores = np.full(len(self.nodes) + 1, -np.inf)
+        self.scores[[self.nodes[p] for p in scores]] = list(scores.values())
+        self.scores[-1] = math.log(UNKNOWN_SHARE / CHARACTERS)
+        self.longest = max(map(len, scores), default=1)
+
+    def _edges(self, letters: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """(start, end, node) of every piece in a table of letters with ``width`` columns, ordered by end."""
+        start = at = np.flatnonzero(letters != NO_LETTER)
+        node, found = np.zeros(len(start), np.int64), []
+        while len(start):
+            key = node << 21 | letters[at]
+            step = np.searchsorted(self.steps, key)
+            goes_on = self.steps[step] == key
+            if not found:  # a letter that is no piece is an unknown character
+                unknown = start[~goes_on | (self.scores[self.next[step]] == -np.inf)]
+                found.append((unknown, unknown + width, np.full(len(unknown), len(self.scores) - 1)))
+            start, at, node = start[goes_on], at[goes_on] + width, self.next[step[goes_on]]
+            whole = self.scores[node] > -np.inf
+            found.append((start[whole], at[whole], node[whole]))
+        start, end, node = (np.concatenate(x) for x in zip(*found))
+        order = np.argsort(end, kind="stable")
+        return start[order], end[order], node[order]
+
+    def _forward(self, letters: np.ndarray, width: int, known: np.ndarray) -> tuple[np.ndarray, tuple, np.ndarray]:
+        """Log probability of each beginning over all its cuts, with the edges and where each row's edges begin.
+
+        ``known`` holds the values of the first rows.
+        """
+        start, end, node = edges = self._edges(letters, width)
+        total = np.full(len(letters), -np.inf)
+        total[: len(known)] = known
+        first = np.flatnonzero(np.diff(end, prepend=-1))  # the edges that lead to one place follow each other
+        rows = np.arange(0, len(letters) + 1, width)
+        places, bounds = np.searchsorted(end[first], rows), np.searchsorted(end, rows)
+        score = self.scores[node]
+        for row in range(len(known) // width, len(rows) - 1):
+            a, b, here = bounds[row], bounds[row + 1], first[places[row] : places[row + 1]]
+            if a < b:
+                total[end[here]] = np.logaddexp.reduceat(total[start[a:b]] + score[a:b], here - a)
+        return total, edges, bounds
 
     @staticmethod
-    def forward(edges: list[list[tuple[int, float, str]]]) -> list[float]:
-        """Log probability of each beginning of the word, over all its cuts."""
-        total = [0.0]
-        for here in edges:
-            ways = [total[start] + score for start, score, _ in here]
-            most = max(ways)
-            total.append(most if len(ways) == 1 else most + math.log(sum([math.exp(w - most) for w in ways])))
-        return total
-
-    def log_probabilities(self, words: list[str]) -> list[float]:
-        """Log probability of each word over all its cuts.
-
-        The words are taken in order, and each goes on from the beginning that it shares with the one before.
-        """
-        scores, unknown, exp = self.scores, self.unknown, math.exp
-        found, total, last = [0.0] * len(words), [0.0], ""
-        for i in sorted(range(len(words)), key=words.__getitem__):
-            text, same = "▁" + words[i], 0
-            for a, b in zip(text, last):
-                if a != b:
-                    break
-                same += 1
-            del total[same + 1:]
-            for end in range(same + 1, len(text) + 1):
-                ways = [total[-1] + unknown] if scores.get(text[end - 1]) is None else []
-                for start in range(end - 1, -1, -1):
-                    if (piece := text[start:end]) not in scores:
-                        break
-                    if (score := scores[piece]) is not None:
-                        ways.append(total[start] + score)
-                most = max(ways)
-                total.append(most if len(ways) == 1 else most + math.log(sum([exp(w - most) for w in ways])))
-            found[i], last = total[-1], text
+    def _tables(texts: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """(index of each text, its length, letters by row and column) for texts of like length."""
+        lengths = np.array([len(t) for t in texts], np.int64)
+        order = np.argsort(lengths, kind="stable")
+        while len(order):
+            # The longest first, as they set the height of the table.
+            height = lengths[order[-1]] + 1
+            chosen, order = np.split(order[::-1], [max(1, LETTERS_AT_ONCE // height)])
+            order = order[::-1]
+            n = lengths[chosen]
+            flat = np.frombuffer("".join([texts[i] for i in chosen.tolist()]).encode("utf-32-le"), np.uint32)
+            column = np.repeat(np.arange(len(n)), n)
+            table = np.full(height * len(n), NO_LETTER, np.int64)
+            table[(np.arange(len(flat)) - (np.cumsum(n) - n)[column]) * len(n) + column] = flat
+            yield chosen, n, table
+
+    def log_probabilities(self, words: list[str]) -> np.ndarray:
+        """Log probability of each word over all its cuts."""
+        found = np.zeros(len(words))
+        long = [i for i, word in enumerate(words) if len(word) >= LETTERS_AT_ONCE]
+        for i in long:
+            found[i] = self._long_word("▁" + words[i])
+        short = np.setdiff1d(np.arange(len(words)), long)
+        for chosen, n, table in self._tables(["▁" + words[i] for i in short.tolist()]):
+            total, _, _ = self._forward(table, len(n), np.zeros(len(n)))
+            found[short[chosen]] = total[n * len(n) + np.arange(len(n))]
         return found
 
-    def expected(self, word: str, count: float, into: dict[str, float]) -> None:
-        """Add how often each piece is expected in ``count`` uses of the word."""
-        text, weights, unknown = "▁" + word, self.weights, math.exp(self.unknown)
-        before, found = [1.0] + [0.0] * len(text), []
-        for start, letter in enumerate(text):
-            here = before[start]
-            if weights.get(letter) is None:
-                before[start + 1] += here * unknown
-                found.append((start, start + 1, unknown, ""))
-            for end in range(start + 1, len(text) + 1):
-                if (piece := text[start:end]) not in weights:
-                    break
-                if weight := weights[piece]:
-                    before[end] += here * weight
-                    found.append((start, end, weight, piece))
-        if before[-1] < LEAST_PLAIN:
-            return self._expected_in_logs(word, count, into)
-        share = [0.0] * len(text) + [count / before[-1]]
-        for start, end, weight, piece in reversed(found):
-            use = share[end] * weight
-            share[start] += use
-            into[piece] = into.get(piece, 0.0) + use * before[start]
-
-    def _expected_in_logs(self, word: str, count: float, into: dict[str, float]) -> None:
-        """The same for words too unlikely for plain probabilities."""
-        edges = self.edges(word)
-        before = self.forward(edges)
-        share = [0.0] * len(edges) + [count]
-        for end in range(len(edges), 0, -1):
-            for start, score, piece in edges[end - 1]:
-                use = share[end] * math.exp(before[start] + score - before[end])
-                share[start] += use
-                into[piece] = into.get(piece, 0.0) + use
+    def _long_word(self, text: str) -> float:
+        """The same for one text of any length, in parts that overlap by the longest piece."""
+        known, at = np.zeros(1), 0
+        while True:
+            part = np.frombuffer(text[at : at + LETTERS_AT_ONCE + self.longest].encode("utf-32-le"), np.uint32)
+            total, _, _ = self._forward(np.append(part.astype(np.int64), NO_LETTER), 1, known)
+            if at + len(part) == len(text):
+                return float(total[-1])
+            known, at = total[-self.longest :], at + len(part) + 1 - self.longest
+
+    def expected(self, words: list[str]) -> np.ndarray:
+        """How often each node's piece is expected in the words, over all their cuts.
+
+        Words too long for one table are taken in parts.
+        """
+        uses = np.zeros(len(self.scores))
+        marked = ("▁" + word for word in words)
+        texts = [t[i : i + LETTERS_AT_ONCE] for t in marked for i in range(0, len(t), LETTERS_AT_ONCE)]
+        for _, n, table in self._tables(texts):
+            total, (start, end, node), bounds = self._forward(table, len(n), np.zeros(len(n)))
+            use = np.exp(total[start] + self.scores[node] - total[end])
+            share = np.zeros(len(table))
+            share[n * len(n) + np.arange(len(n))] = 1
+            for a, b in zip(bounds[-2::-1].tolist(), bounds[:0:-1].tolist()):
+                use[a:b] *= share[end[a:b]]
+                share[start[a:b]] += use[a:b]  # pieces that end in one place start in different ones
+            uses += np.bincount(node, weights=use, minlength=len(uses))
+        return uses
 
 
 def _distinct(texts: pa.Array) -> tuple[list[str], np.ndarray, np.ndarray, np.ndarray]:
@@ -181,21 +205,22 @@ def fit_pieces(counts: DataFrame, scores: dict[str, float], turns: int = TURNS)
     """Log probabilities of the pieces, fitted to the words in ``counts`` (word, count)."""
     spark = counts.sparkSession
     for _ in range(turns):
-        shared = spark.sparkContext.broadcast(scores)
+        lattice = Lattice(scores)
+        shared = spark.sparkContext.broadcast(lattice)
 
         def run(batches, shared=shared):
-            lattice, uses = Lattice(shared.value), {}
-            for batch in batches:
-                for word in batch.column("word").to_pylist():
-                    lattice.expected(word, 1.0, uses)  # each word once, as frequent ones are pieces of their own
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(list(uses), pa.string()), pa.array(list(uses.values()), pa.float64())], ["piece", "uses"])
-
-        uses = {row["piece"]: row["uses"] for row in counts.where("word is not null").mapInArrow(
-            run, "piece string, uses double").groupBy("piece").agg(F.sum("uses").alias("uses")).collect()}
+            uses = np.zeros(len(shared.value.scores))
+            for batch in batches:  # each word once, as frequent ones are pieces of their own
+                uses += shared.value.expected(batch.column("word").to_pylist())
+            node = np.flatnonzero(uses)
+            yield pa.RecordBatch.from_arrays([pa.array(node), pa.array(uses[node])], ["node", "uses"])
+
+        uses = {row["node"]: row["uses"] for row in counts.where("word is not null").mapInArrow(
+            run, "node long, uses double").groupBy("node").agg(F.sum("uses").alias("uses")).collect()}
         # Every piece keeps a little weight, so that unseen words can be cut as well.
-        total = sum(uses.get(p, 0.0) + 0.01 for p in scores)
-        scores = {p: math.log((1 - UNKNOWN_SHARE) * (uses.get(p, 0.0) + 0.01) / total) for p in scores}
+        weights = {p: uses.get(lattice.nodes[p], 0.0) + 0.01 for p in scores}
+        total = sum(weights.values())
+        scores = {p: math.log((1 - UNKNOWN_SHARE) * w / total) for p, w in weights.items()}
     return scores
 
 
@@ -219,7 +244,7 @@ def score_texts(
     tokens, kinds = ends + words, kinds + (ends > 0)
     if words:
         scores = fit_pieces(counts, scores, turns)
-    model = spark.sparkContext.broadcast(scores)
+    model = spark.sparkContext.broadcast(Lattice(scores))
     end_share = (ends + 1) / (tokens + 2)
     unseen_share = (once + 1) / (words + 1)  # words seen once tell how many are yet unseen
 
@@ -233,24 +258,21 @@ def score_texts(
         return pa.table({"_shard": np.full(len(names), table["_shard"][0].as_py()), "word": pa.array(list(names), pa.string())})
 
     def add_scores(batches):
-        lattice = Lattice(model.value)
         for batch in batches:
-            yield pa.RecordBatch.from_arrays(
-                [*batch.columns, pa.array(lattice.log_probabilities(batch.column("word").to_pylist()), pa.float64())],
-                ["word", "count", "log_p"])
+            log_p = model.value.log_probabilities(batch.column("word").to_pylist())
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(log_p)], ["word", "count", "log_p"])
 
     used = dealt.groupBy("_shard").applyInArrow(list_words, "_shard long, word string")
     known = counts.where("word is not null").mapInArrow(add_scores, "word string, count long, log_p double")
     looked_up = used.join(known, "word", "left").select("_shard", "word", "count", "log_p")
 
     def score(table: pa.Table, found: pa.Table) -> pa.Table:
-        lattice = Lattice(model.value)
         names = found["word"].to_pylist()
         place = dict(zip(names, range(len(names))))
         count = found["count"].fill_null(0).to_numpy()
         log_p = found["log_p"].to_numpy().copy()
         unseen = np.flatnonzero(count == 0)
-        log_p[unseen] = lattice.log_probabilities([names[i] for i in unseen.tolist()])
+        log_p[unseen] = model.value.log_probabilities([names[i] for i in unseen.tolist()])
         whole = np.full(len(count), -np.inf)  # an unseen word is no piece of its own
         np.log(count * (1 - unseen_share) / max(words, 1), out=whole, where=count > 0)
         log_p = np.logaddexp(whole, log_p + math.log(unseen_share))

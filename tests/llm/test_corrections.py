@@ -44,13 +44,11 @@ def test_scores_equal_a_plain_sum_over_all_cuts(spark, tokenizers_dir):
         assert math.isclose(found[i] * math.log(10), wanted, rel_tol=1e-9)
 
 
-def test_expected_uses_are_the_same_in_logs(tokenizers_dir):
+def test_expected_uses_cover_each_letter_once(tokenizers_dir):
     lattice = subword_likelihood.Lattice(subword_likelihood.read_pieces(f"{tokenizers_dir}/piece_bpe_32k.model"))
-    for word in ("a", "thentiononly", "日日é", "inging" * 9, "日" * 40):
-        plain, logs = {}, {}
-        lattice.expected(word, 3.0, plain)
-        lattice._expected_in_logs(word, 3.0, logs)
-        assert plain.keys() == logs.keys() and all(math.isclose(plain[p], logs[p], rel_tol=1e-9) for p in logs)
+    lengths = np.array([*map(len, lattice.nodes), 1])  # an unknown character is one letter
+    for word in ("a", "thentiononly", "日日é", "inging" * 9, "日" * 40, "etaoin日é\U0001F600" * 400):
+        assert math.isclose(lattice.expected([word]) @ lengths, len(word) + 1, rel_tol=1e-9)
 
 
 def test_vectors_of_another_length_change_nothing(spark):

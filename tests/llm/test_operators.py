@@ -161,12 +161,30 @@ def test_nearest_vectors_reach_most_of_brute_force(spark):
     assert set(found) == set(range(0, 1500, 20)) and hits >= 0.9 * 75 * 20
 
 
-def test_likelihood_sums_over_all_cuts():
-    lattice = subword_likelihood.Lattice({p: math.log(w) for p, w in {"▁": 0.1, "▁a": 0.2, "a": 0.3, "b": 0.2, "ab": 0.2}.items()})
-    cuts = 0.1 * 0.3 * 0.2 + 0.1 * 0.2 + 0.2 * 0.2
-    together = lattice.log_probabilities(["b", "ab", "aab", "ab", ""])
-    assert math.isclose(together[1], math.log(cuts))
-    assert together == [lattice.log_probabilities([word])[0] for word in ["b", "ab", "aab", "ab", ""]]
+def test_likelihood_sums_over_all_cuts(monkeypatch):
+    weights = {"▁": 0.1, "▁a": 0.2, "a": 0.3, "b": 0.2, "ab": 0.2}
+    lattice = subword_likelihood.Lattice({p: math.log(w) for p, w in weights.items()})
+
+    def cuts(text):  # every way to cut it, one by one
+        if not text:
+            return [(1.0, [])]
+        unknown = [] if text[0] in weights else [(text[0], math.exp(lattice.scores[-1]))]
+        starts = [(p, w) for p, w in weights.items() if text.startswith(p)] + unknown
+        return [(w * q, [p, *rest]) for p, w in starts for q, rest in cuts(text[len(p):])]
+
+    words = ["b", "ab", "aab", "ab", "", "a\U0001F600b", "x", "babaabab"]
+    plain = [math.log(sum(q for q, _ in cuts("▁" + w))) for w in words]
+    np.testing.assert_allclose(lattice.log_probabilities(words), plain)
+    expected = Counter()
+    for w, log_p in zip(words, plain):
+        for q, parts in cuts("▁" + w):
+            for p in parts:
+                expected[p] += q / math.exp(log_p)
+    uses = lattice.expected(words)
+    np.testing.assert_allclose([uses[lattice.nodes[p]] for p in weights], [expected[p] for p in weights])
+    monkeypatch.setattr(subword_likelihood, "LETTERS_AT_ONCE", 4)  # words longer than a table
+    np.testing.assert_allclose(lattice.log_probabilities(words), plain)
+    assert lattice.log_probabilities([]).tolist() == [] and lattice.expected([]).sum() == 0
 
 
 def test_likelihood_counts(odd_docs, tokenizers_dir):
