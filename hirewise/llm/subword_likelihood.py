@@ -32,7 +32,7 @@ from hirewise.llm.word_hashes import Words, pieces
 
 SHARD_BYTES = 12_000_000
 TURNS = 1
-#: Distinct words that a task counts before it passes them on.
+#: Distinct words that a task may hold before it passes their counts on.
 COUNTED_AT_ONCE = 400_000
 #: Share of the probability that is kept for characters outside the vocabulary, over all of Unicode.
 UNKNOWN_SHARE, CHARACTERS = 1e-6, 0x110000
@@ -171,31 +171,45 @@ class Lattice:
         return uses
 
 
-def _distinct(texts: pa.Array) -> tuple[list[str], np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct lower-cased words, with the word number and text of each use and the words in each text."""
+def _hashed(texts: pa.Array) -> tuple[Words, np.ndarray]:
+    """The lower-cased words of some texts, and their hashes."""
     words = Words(texts)
     words.data = np.frombuffer(words.data.tobytes().translate(_LOWER), np.uint8)
-    _, first, number = np.unique(words.hashes(), return_index=True, return_inverse=True)
-    data = words.data.tobytes()
-    names = [data[a:b].decode() for a, b in zip(words.starts[first].tolist(), words.ends[first].tolist())]
-    return names, number, words.texts(), np.diff(words.bounds)
+    return words, words.hashes()
+
+
+def _distinct(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """Distinct lower-cased words, and how often each is used."""
+    words, hashes = _hashed(texts)
+    _, first, uses = np.unique(hashes, return_index=True, return_counts=True)
+    if not len(first):
+        return pa.array([], pa.string()), uses
+    # Words and the gaps between them take turns.
+    bounds = np.stack([words.starts, words.ends], axis=1).ravel()
+    runs = pa.LargeStringArray.from_buffers(len(bounds) - 1, pa.py_buffer(bounds), pa.py_buffer(words.data))
+    return runs.take(pa.array(2 * first)).cast(pa.string()), uses
 
 
 def count_words(texts: DataFrame) -> DataFrame:
     """(word, count) over the ``text`` column; the word null counts the texts."""
+    def added_up(counts):
+        return pa.concat_tables(counts).group_by("word").aggregate([("count", "sum")]).rename_columns(["word", "count"])
+
     def run(batches):
-        seen: dict[str | None, int] = {}
+        seen, held = [pa.table({"word": pa.array([], pa.string()), "count": pa.array([], pa.int64())})], 0
         for batch in batches:
-            seen[None] = seen.get(None, 0) + batch.num_rows
+            seen.append(pa.table({"word": pa.array([None], pa.string()), "count": [batch.num_rows]}))
             for _, part in pieces(batch.column(0)):
-                names, number, _, _ = _distinct(part)
-                for name, n in zip(names, np.bincount(number, minlength=len(names)).tolist()):
-                    seen[name] = seen.get(name, 0) + n
-            if len(seen) > COUNTED_AT_ONCE:
-                yield pa.RecordBatch.from_pydict({"word": list(seen), "count": list(seen.values())})
-                seen = {}
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(list(seen), pa.string()), pa.array(list(seen.values()), pa.int64())], ["word", "count"])
+                names, uses = _distinct(part)
+                seen.append(pa.table({"word": names, "count": uses}))
+                held += len(names)
+                if held > 2 * COUNTED_AT_ONCE:
+                    seen = [added_up(seen)]
+                    held = seen[0].num_rows
+                    if held > COUNTED_AT_ONCE:
+                        yield from seen[0].to_batches()
+                        seen, held = [seen[0].slice(0, 0)], 0
+        yield from added_up(seen).to_batches()
 
     return texts.select("text").mapInArrow(run, "word string, count long").groupBy("word").agg(
         F.sum("count").alias("count"))
@@ -254,8 +268,9 @@ def score_texts(
     dealt = deal_into_shards(docs.drop(*(f.name for f in added)), shard_bytes)
 
     def list_words(table: pa.Table) -> pa.Table:
-        names = {w for _, part in pieces(table["text"].combine_chunks()) for w in _distinct(part)[0]}
-        return pa.table({"_shard": np.full(len(names), table["_shard"][0].as_py()), "word": pa.array(list(names), pa.string())})
+        found = [_distinct(part)[0] for _, part in pieces(table["text"].combine_chunks())]
+        names = pa.chunked_array(found, pa.string()).unique()
+        return pa.table({"_shard": np.full(len(names), table["_shard"][0].as_py()), "word": names})
 
     def add_scores(batches):
         for batch in batches:
@@ -267,20 +282,23 @@ def score_texts(
     looked_up = used.join(known, "word", "left").select("_shard", "word", "count", "log_p")
 
     def score(table: pa.Table, found: pa.Table) -> pa.Table:
-        names = found["word"].to_pylist()
-        place = dict(zip(names, range(len(names))))
+        names = pa.concat_arrays([pa.array([], pa.string()), *found["word"].chunks])
+        hashes = _hashed(names)[1] if len(names) else np.zeros(0, np.uint64)
+        order = np.argsort(hashes)
         count = found["count"].fill_null(0).to_numpy()
         log_p = found["log_p"].to_numpy().copy()
         unseen = np.flatnonzero(count == 0)
-        log_p[unseen] = model.value.log_probabilities([names[i] for i in unseen.tolist()])
+        log_p[unseen] = model.value.log_probabilities(names.take(pa.array(unseen)).to_pylist())
         whole = np.full(len(count), -np.inf)  # an unseen word is no piece of its own
         np.log(count * (1 - unseen_share) / max(words, 1), out=whole, where=count > 0)
         log_p = np.logaddexp(whole, log_p + math.log(unseen_share))
         base = np.log10((count + 1) / (tokens + kinds + 1))
         parts = []
         for _, part in pieces(table["text"].combine_chunks()):
-            distinct, number, text, n = _distinct(part)
-            at = np.array([place[w] for w in distinct], dtype=np.int64)[number]
+            used, used_hashes = _hashed(part)
+            distinct, number = np.unique(used_hashes, return_inverse=True)
+            at = order[np.searchsorted(hashes, distinct, sorter=order)][number]
+            text, n = used.texts(), np.diff(used.bounds)
             sums = [np.bincount(text, weights=v[at], minlength=len(n)) for v in (count > 0, base, log_p)]
             parts.append((n, *sums))
         n, seen, words_base, words_log_p = (np.concatenate(x) for x in zip(*parts)) if parts else [np.zeros(0)] * 4
