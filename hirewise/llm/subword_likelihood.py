@@ -33,11 +33,11 @@ from hirewise.llm.word_hashes import Words, pieces
 SHARD_BYTES = 12_000_000
 TURNS = 1
 #: Distinct words that a task may hold before it passes their counts on.
-COUNTED_AT_ONCE = 400_000
+COUNTED_AT_ONCE = 200_000
 #: Share of the probability that is kept for characters outside the vocabulary, over all of Unicode.
 UNKNOWN_SHARE, CHARACTERS = 1e-6, 0x110000
 #: Letters in one table of words, and the mark of a place without one.
-LETTERS_AT_ONCE, NO_LETTER = 300_000, (1 << 21) - 1
+LETTERS_AT_ONCE, NO_LETTER = 100_000, (1 << 21) - 1
 
 _LOWER = bytes(c + 32 if 65 <= c <= 90 else c for c in range(256))
 
