@@ -193,7 +193,7 @@ def _distinct(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
 def count_words(texts: DataFrame) -> DataFrame:
     """(word, count) over the ``text`` column; the word null counts the texts."""
     def added_up(counts):
-        return pa.concat_tables(counts).group_by("word").aggregate([("count", "sum")]).rename_columns(["word", "count"])
+        return pa.concat_tables(counts).group_by("word", use_threads=False).aggregate([("count", "sum")]).rename_columns(["word", "count"])
 
     def run(batches):
         seen, held = [pa.table({"word": pa.array([], pa.string()), "count": pa.array([], pa.int64())})], 0
@@ -210,6 +210,7 @@ def count_words(texts: DataFrame) -> DataFrame:
                         yield from seen[0].to_batches()
                         seen, held = [seen[0].slice(0, 0)], 0
         yield from added_up(seen).to_batches()
+        pa.default_memory_pool().release_unused()  # workers live on after their task
 
     return texts.select("text").mapInArrow(run, "word string, count long").groupBy("word").agg(
         F.sum("count").alias("count"))
@@ -268,6 +269,7 @@ def score_texts(
     dealt = deal_into_shards(docs.drop(*(f.name for f in added)), shard_bytes)
 
     def list_words(table: pa.Table) -> pa.Table:
+        pa.default_memory_pool().release_unused()  # what the shard before has left
         found = [_distinct(part)[0] for _, part in pieces(table["text"].combine_chunks())]
         names = pa.chunked_array(found, pa.string()).unique()
         return pa.table({"_shard": np.full(len(names), table["_shard"][0].as_py()), "word": names})
@@ -282,6 +284,7 @@ def score_texts(
     looked_up = used.join(known, "word", "left").select("_shard", "word", "count", "log_p")
 
     def score(table: pa.Table, found: pa.Table) -> pa.Table:
+        pa.default_memory_pool().release_unused()
         names = pa.concat_arrays([pa.array([], pa.string()), *found["word"].chunks])
         hashes = _hashed(names)[1] if len(names) else np.zeros(0, np.uint64)
         order = np.argsort(hashes)
