@@ -78,10 +78,17 @@ def csv_malformed_lines(lines: DataFrame, requests: DataFrame) -> DataFrame:
 
 
 def quarantine_malformed_lines(lines: DataFrame, requests: DataFrame, path: str) -> DataFrame:
-    """Write the malformed-lines report to a side table at ``path`` (appending) and return it."""
+    """Add the malformed lines to a side table at ``path`` and return that table.
+
+    Lines that it already holds are left out, so a second run adds nothing twice.
+    """
     report = csv_malformed_lines(lines, requests)
+    spark = report.sparkSession
+    if exists(spark, path):
+        held = spark.read.schema(report.schema).parquet(path)
+        report = report.join(held, ["file_name", "line_no", "table_name", "line"], "left_anti").select(report.columns)
     report.write.mode("append").parquet(path)
-    return report.sparkSession.read.parquet(path)
+    return spark.read.schema(report.schema).parquet(path)
 
 
 def with_assigned_ids(

@@ -147,3 +147,16 @@ def test_numbering_does_not_depend_on_input_split(spark):
     many = ids(df.repartition(7))
     assert one == many
     assert sorted(one.values()) == list(range(1001, 1001 + len(rows)))
+
+
+def test_malformed_lines_are_set_aside_once(spark, tmp_path):
+    # Made-up landing lines for the test; the second run brings one more file.
+    lines = spark.createDataFrame(
+        [("a", 1, "1,Ana"), ("a", 2, "1,Ana"), ("a", 3, "2,Bo,2021-01-01T00:00:00Z,1,1"), ("b", 1, "x")],
+        "file_name string, line_no long, line string")
+    requests = spark.createDataFrame(
+        [(1, "hired_employees", "a"), (2, "hired_employees", "b")], "request_id long, table_name string, file_name string")
+    path = str(tmp_path / "malformed.parquet")
+    runs = [lines.where("file_name = 'a'"), lines.where("file_name = 'a'"), lines]
+    found = [loads.quarantine_malformed_lines(part, requests, path).select("file_name", "line_no").collect() for part in runs]
+    assert [sorted(map(tuple, rows)) for rows in found] == [[("a", 1), ("a", 2)]] * 2 + [[("a", 1), ("a", 2), ("b", 1)]]
