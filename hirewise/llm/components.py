@@ -6,7 +6,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hirewise.operators.lineage import ensure_checkpoint_dir
+from hirewise.operators.lineage import cut_lineage, ensure_checkpoint_dir
 
 
 def checkpointed(df: DataFrame) -> DataFrame:
@@ -19,9 +19,10 @@ def checkpointed(df: DataFrame) -> DataFrame:
         kept.unpersist()
 
 
-def _least(links: DataFrame) -> DataFrame:
+def _with_least(links: DataFrame) -> DataFrame:
     """Each link (node, other) with the least neighbour of ``node``."""
-    return links.join(links.groupBy("node").agg(F.min("other").alias("least")), "node")
+    # Merged, not broadcast: a broadcast is built in the driver, and every round would add its own.
+    return links.join(links.groupBy("node").agg(F.min("other").alias("least")).hint("merge"), "node")
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -30,8 +31,10 @@ def connected_components(links: DataFrame) -> DataFrame:
     Links are rewired in turn to the least neighbour among all and among the
     smaller neighbours, until every node hangs on its root. The number of turns
     grows with the logarithm of the longest chain. Rows with a null are ignored.
+    The links are written after each half turn, so that no plan holds more than
+    one join, however many turns there are.
     """
-    stars = checkpointed(links.dropna().where("node <> other").select(
+    stars = cut_lineage(links.dropna().where("node <> other").select(
         F.greatest("node", "other").alias("node"), F.least("node", "other").alias("other")).distinct())
     before = None
     while True:
@@ -40,12 +43,10 @@ def connected_components(links: DataFrame) -> DataFrame:
             break
         before = state
         both = stars.unionByName(stars.select(F.col("other").alias("node"), F.col("node").alias("other")))
-        larger = _least(both).where("other > node").select(
-            F.col("other").alias("node"), F.least("node", "least").alias("other")).distinct()
-        smaller = _least(larger)
-        stars = checkpointed(
-            smaller.select("node", F.col("least").alias("other"))
-            .unionByName(smaller.where("other <> least").select(F.col("other").alias("node"), F.col("least").alias("other")))
-            .distinct())
+        larger = cut_lineage(_with_least(both).where("other > node").select(
+            F.col("other").alias("node"), F.least("node", "least").alias("other")).distinct())
+        ends = F.when(F.col("other") == F.col("least"), F.array("node")).otherwise(F.array("node", "other"))
+        stars = cut_lineage(
+            _with_least(larger).select(F.explode(ends).alias("node"), F.col("least").alias("other")).distinct())
     roots = stars.select(F.col("other").alias("node"), F.col("other").alias("root")).distinct()
     return stars.select("node", F.col("other").alias("root")).unionByName(roots)

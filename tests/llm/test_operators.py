@@ -13,7 +13,7 @@ from hirewise.llm import (
     benchmark_search, byte_pair_encoding, license_scan, nearest_vectors, quality, repeated_passages, simhash_dedup,
     subword_likelihood, token_counts, toxicity,
 )
-from hirewise.llm.components import connected_components
+from hirewise.llm.components import _with_least, connected_components
 from tests.llm.conftest import prose
 
 
@@ -27,6 +27,12 @@ def test_components_follow_chains(spark):
     assert found == {**{i: 1 for i in range(1, 41)}, 50: 50, 55: 50, 60: 50}
 
 
+def test_components_never_broadcast_links(spark, capsys):
+    _with_least(spark.createDataFrame([(2, 1), (3, 1)], "node long, other long")).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_one_row_stays_of_each_group(spark):
     # Made-up rows: repeated ones, equal ids with other texts, and several without an id.
     a, b, c, d = (prose(i, 60) for i in range(20, 24))
