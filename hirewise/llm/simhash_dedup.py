@@ -89,7 +89,8 @@ def near_links(nodes: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     """Links (node, other) between the distinct ``fingerprint`` values that differ in 1 to ``max_bits`` bits."""
     if max_bits > MAX_BITS:
         raise ValueError(f"the keys find fingerprints that differ in at most {MAX_BITS} bits")
-    return _keyed(nodes, False, "node").join(_keyed(nodes, True, "other"), "key").where(
+    # Spark takes the keys for no larger than the fingerprints and would broadcast them; there are up to 96 for each.
+    return _keyed(nodes, False, "node").join(_keyed(nodes, True, "other").hint("merge"), "key").where(
         (F.col("node") < F.col("other"))
         & (F.bit_count(F.col("node").bitwiseXOR(F.col("other"))) <= max_bits)
     ).select("node", "other")
@@ -107,10 +108,12 @@ def near_duplicate_components(
     prints = checkpointed(add_fingerprints(docs.select("doc_id", "text"), words_each, keep_text=False))
     nodes = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
     roots = connected_components(near_links(nodes, max_bits)).withColumnRenamed("node", "fingerprint")
-    grouped = nodes.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
+    # These tables grow with the documents, so they are merged; a broadcast would pass them through the driver.
+    grouped = cut_lineage(nodes.join(roots.hint("merge"), "fingerprint", "left").withColumn(
+        "root", F.coalesce("root", "fingerprint")))
     named = grouped.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    ids = grouped.join(named, "root").select("fingerprint", "component_id")
-    return prints.join(ids, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    ids = grouped.join(named.hint("merge"), "root").select("fingerprint", "component_id")
+    return prints.join(ids.hint("merge"), "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
 def one_of_each_group(docs: DataFrame) -> DataFrame:

@@ -33,6 +33,14 @@ def test_components_never_broadcast_links(spark, capsys):
     assert "SortMergeJoin" in plan and "Broadcast" not in plan
 
 
+def test_fingerprint_keys_are_never_broadcast(spark, capsys):
+    nodes = spark.createDataFrame([(1,), (3,), (1 << 40,)], "fingerprint long")
+    simhash_dedup.near_links(nodes).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+    assert set(map(tuple, simhash_dedup.near_links(nodes).collect())) == {(1, 3), (1, 1 << 40), (3, 1 << 40)}
+
+
 def test_one_row_stays_of_each_group(spark):
     # Made-up rows: repeated ones, equal ids with other texts, and several without an id.
     a, b, c, d = (prose(i, 60) for i in range(20, 24))
