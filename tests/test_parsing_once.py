@@ -1,8 +1,16 @@
-"""Jobs parse their input once."""
+"""Jobs parse their input once, and no task's share grows with the tables."""
 
+from hirewise.operators import partitioning
 from hirewise.plans import loads
 
 
+def test_rows_are_dealt_by_size(spark, monkeypatch):
+    monkeypatch.setattr(partitioning, "ROWS_EACH", 10)
+    slots = spark.sparkContext.defaultParallelism
+    assert partitioning.by_size(spark.range(5), 5, "id").rdd.getNumPartitions() == slots
+    assert partitioning.by_size(spark.range(5), 100 * slots + 1, "id").rdd.getNumPartitions() == 10 * slots + 1
+
+
 def test_missing_ids_are_assigned_to_rows_parsed_before(spark, capsys):
     # Made-up lines, one without an id and one with quotes.
     lines = spark.createDataFrame([("a.csv", 1, ",Ana,,,"), ("a.csv", 2, '7,"Li, B",,,'), ("a.csv", 3, '"9",C,,,')],
