@@ -1,7 +1,7 @@
 """Jobs parse their input once, and no task's share grows with the tables."""
 
 from hirewise.operators import partitioning
-from hirewise.plans import loads
+from hirewise.plans import batches, loads
 
 
 def test_rows_are_dealt_by_size(spark, monkeypatch):
@@ -20,3 +20,19 @@ def test_missing_ids_are_assigned_to_rows_parsed_before(spark, capsys):
     assert sorted(map(tuple, got.collect())) == [("a.csv", 1, 21), ("a.csv", 2, 7), ("a.csv", 3, 9)]
     got.explain()
     assert "regexp_extract_all" not in capsys.readouterr().out
+
+
+def test_batch_bodies_are_parsed_once(spark, monkeypatch, capsys):
+    plans, write = [], batches.cut_lineage
+
+    def noted(df):
+        df.explain()
+        plans.append(capsys.readouterr().out.lower().replace("_", ""))
+        return write(df)
+
+    monkeypatch.setattr(batches, "cut_lineage", noted)
+    log = spark.createDataFrame([(1, "jobs", '[{"id": 1, "job": "Cook"}]')],  # made up for the test
+                                "batch_id long, route string, body string").selectExpr("*", "now() AS received_at")
+    found = batches.route_units(log, spark.createDataFrame([], "id long, job string"), "jobs")
+    assert [tuple(r) for r in found.typed.select("batch_id", "pos", "id", "job").collect()] == [(1, 0, 1, "Cook")]
+    assert ["trycast(json" in plan for plan in plans].count(True) == 1
