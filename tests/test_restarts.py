@@ -24,7 +24,7 @@ def stop_after(patch, part):
     def parquet(self, path, *args, **options):
         write(self, path, *args, **options)
         if part in path:
-            raise Stopped(path)
+            raise Stopped(f"Stopped after {path}")
 
     patch.setattr(DataFrameWriter, "parquet", parquet)
 
