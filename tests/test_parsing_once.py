@@ -1,6 +1,6 @@
 """Jobs parse their input once, and no task's share grows with the tables."""
 
-from hirewise.operators import partitioning
+from hirewise.operators import admission, partitioning
 from hirewise.plans import batches, loads
 
 
@@ -36,3 +36,20 @@ def test_batch_bodies_are_parsed_once(spark, monkeypatch, capsys):
     found = batches.route_units(log, spark.createDataFrame([], "id long, job string"), "jobs")
     assert [tuple(r) for r in found.typed.select("batch_id", "pos", "id", "job").collect()] == [(1, 0, 1, "Cook")]
     assert ["trycast(json" in plan for plan in plans].count(True) == 1
+
+
+def test_only_disputed_keys_are_followed(spark, monkeypatch):
+    followed, admit = [], admission.admit_in_order
+
+    def noted(candidates, keys):
+        followed.extend(sorted(map(tuple, keys.select("unit", "key").collect())))
+        return admit(candidates, keys)
+
+    monkeypatch.setattr(admission, "admit_in_order", noted)
+    units = spark.createDataFrame([(u, i, None, None) for i, u in enumerate("abcd")], "unit string, ord int, pre string, late string")
+    keys = spark.createDataFrame([("a", "id", "1"), ("a", "id", "2"), ("b", "id", "2"), ("b", "id", "3"), ("c", "id", "4"),
+                                  ("c", "id", "5"), ("d", "id", "3"), ("d", "name", "4")], "unit string, kind string, key string")
+    stored = spark.createDataFrame([("id", "5"), ("id", "6"), ("name", "1")], "kind string, key string")
+    found = admission.decide_units(units, keys, stored)
+    assert sorted(map(tuple, found.collect())) == [("a", None), ("b", "id_exists"), ("c", "id_exists"), ("d", None)]
+    assert followed == [("a", "2"), ("b", "2"), ("b", "3"), ("c", "5"), ("d", "3")]
