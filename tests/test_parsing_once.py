@@ -1,5 +1,8 @@
 """Jobs parse their input once, and no task's share grows with the tables."""
 
+from pyspark.sql import functions as F
+
+from hirewise.functions.values import timestamp_text
 from hirewise.operators import admission, partitioning
 from hirewise.plans import batches, loads
 
@@ -53,3 +56,11 @@ def test_only_disputed_keys_are_followed(spark, monkeypatch):
     found = admission.decide_units(units, keys, stored)
     assert sorted(map(tuple, found.collect())) == [("a", None), ("b", "id_exists"), ("c", "id_exists"), ("d", None)]
     assert followed == [("a", "2"), ("b", "2"), ("b", "3"), ("c", "5"), ("d", "3")]
+
+
+def test_timestamps_are_searched_for_a_fraction_only(spark, capsys):
+    texts = spark.createDataFrame([("2021-02-03T04:05:06+01:30",), ("2021-02-30",)], "t string")
+    got = texts.select(timestamp_text(F.col("t"), keep_wall_clock=False).cast("string").alias("t"))
+    assert [r.t for r in got.collect()] == ["2021-02-03 02:35:06", None]
+    got.explain()
+    assert capsys.readouterr().out.count("regexp_extract") == 1
