audit_csv_migration: parse the landing files once for loads and audit

Symptom: The audit after the CSV loads parsed all landing lines a second time, and each load looked through all landing lines and stored ids twice for the largest id.
Evidence: Spark's event log over 0.07 GB of tables shows twelve full reads of the landing lines and 42.0 million rows read. Over 0.01 GB on three executors, 4,222,074 rows were read and 38 MB shuffled.
Fix: The loads hand their parsed rows on to the audit, the largest landing id is found once for all tables, and new ids are raised above it after they are numbered.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1182 -> 1022 s, shuffle 0.71 -> 0.71 GB, spill 0.00 -> 0.00 GB, read 4.62 -> 3.55 GB, longest task 17 -> 17 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 4573 -> 3250 s, shuffle 10.18 -> 10.18 GB, spill 0.86 -> 0.06 GB, read 27.67 -> 21.27 GB, longest task 43 -> 43 s, peak JVM execution memory of a task 1107 -> 1107 MB; with hot keys, at 1 GB of input CPU 1142 -> 910 s, shuffle 0.71 -> 0.71 GB, spill 0.00 -> 0.00 GB, read 4.58 -> 3.52 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 
 from hirewise.operators.ledger import AppendLedger
 from hirewise.operators.lineage import cut_lineage
-from hirewise.plans.loads import KNOWN_TABLES, scan_files
+from hirewise.plans.loads import KNOWN_TABLES, LandingRows
 from hirewise.sources.tables import STORED_TABLES, read_table
 
 
 def audit_csv_loads(
-    spark: SparkSession, warehouse: str, requests: DataFrame, landing_files: DataFrame, lines: DataFrame
+    spark: SparkSession, warehouse: str, requests: DataFrame, landing_files: DataFrame, lines: DataFrame,
+    landing: LandingRows | None = None,
 ) -> DataFrame:
     """What became of each non-blank line of the requested files: file_name, table_name, line_no, id, status, differs.
 
@@ -20,19 +21,21 @@ def audit_csv_loads(
     of another file has 'no_id', or 'missing' when the table lacks its id, 'same'
     when the row stored under it has equal values, or else 'different', with the
     unequal columns in ``differs``. Text compares exactly, and NULL equals NULL.
+    ``landing`` holds the rows that the loads parsed, to be used again here.
     """
+    landing = landing or LandingRows(lines)
     out = None
     for table in KNOWN_TABLES:
         fields = STORED_TABLES[table].schema.fields[1:]
         wanted = requests.where(F.col("table_name") == table).join(landing_files.select("file_name"), "file_name", "left_semi")
         done = AppendLedger(spark, warehouse, f"csv_{table}").decisions()
         loaded = wanted.limit(0) if done is None else done.where("status = 'loaded'")
-        rows = cut_lineage(
-            scan_files(lines, wanted, table)
-            .join(loaded.select("file_name", F.lit("loaded").alias("status")).distinct(), "file_name", "left")
-            .select("file_name", "table_name", "line_no", "id",
-                    F.struct(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in fields]).alias("sent"),
-                    F.coalesce("status", F.when(F.col("id").isNull(), "no_id")).alias("status")))
+        files = cut_lineage(wanted.select("file_name").distinct().join(
+            loaded.select("file_name", F.lit("loaded").alias("status")).distinct(), "file_name", "left"))
+        rows = landing.parsed(wanted, table).join(files, "file_name").select(
+            "file_name", "table_name", "line_no", "id",
+            F.struct(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in fields]).alias("sent"),
+            F.coalesce("status", F.when(F.col("id").isNull(), "no_id")).alias("status"))
         # Only lines still open are compared; their ids go to the stored rows, which stay in place.
         still_open = rows.where("status IS NULL").drop("status")
         ids = cut_lineage(still_open.select(F.col("id").cast("long").alias("id")).distinct())

@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import time
 from dataclasses import dataclass
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -93,28 +94,24 @@ def quarantine_malformed_lines(lines: DataFrame, requests: DataFrame, path: str)
 
 
 def with_assigned_ids(
-    rows: DataFrame, stored: DataFrame, *more_ids: DataFrame, order: tuple[str, ...] = ("file_name", "line_no")
+    rows: DataFrame, *in_use: DataFrame, order: tuple[str, ...] = ("file_name", "line_no")
 ) -> DataFrame:
     """Rows with ``id`` filled: parsed ids kept, NULL ids numbered above every id in use.
 
-    Ids in use are the stored ids, the parsed ids of ``rows`` and any ``more_ids``
-    (single-column frames of ids). The ceiling is one row, broadcast to the
-    rows being numbered. ``order`` names the columns that identify a row.
+    The frames ``in_use`` hold ids in their column ``id``. Among them must be the
+    ids of ``rows``, or one at least as large. The ceiling is one row, broadcast
+    to the numbered rows. ``order`` names the columns that identify a row.
     """
-    in_use = [stored.select(F.col("id").cast("long").alias("m")), rows.select(F.col("id").cast("long").alias("m"))]
-    in_use += [m.select(F.col(m.columns[0]).cast("long").alias("m")) for m in more_ids]
-    ceiling = in_use[0]
-    for part in in_use[1:]:
-        ceiling = ceiling.unionByName(part)
-    top = ceiling.agg(F.coalesce(F.max("m"), F.lit(0)).cast("long").alias("_top")).withColumn("_k", F.lit(0))
-    missing = (
-        rows.where(F.col("id").isNull())
+    ids = reduce(DataFrame.unionByName, [ids.select(F.col("id").cast("long").alias("id")) for ids in in_use])
+    top = ids.agg(F.coalesce(F.max("id"), F.lit(0)).cast("long").alias("_top")).withColumn("_k", F.lit(0))
+    # Numbered from 1 and raised afterwards: numbering reads its rows twice, and would look for the ceiling twice.
+    numbered = (
+        number_rows(rows.where(F.col("id").isNull()), list(order), F.lit(0))
         .withColumn("_k", F.lit(0))
         .join(F.broadcast(top), "_k", "inner")
-        .drop("_k")
+        .withColumn("id", F.col("_top") + F.col("new_id"))
+        .drop("_k", "_top", "new_id")
     )
-    numbered = number_rows(missing, list(order), F.col("_top"))
-    numbered = numbered.withColumn("id", F.col("new_id")).drop("new_id", "_top")
     kept = rows.where(F.col("id").isNotNull()).withColumn("id", F.col("id").cast("long"))
     return kept.unionByName(numbered)
 
@@ -122,7 +119,7 @@ def with_assigned_ids(
 def assign_missing_ids(lines: DataFrame, requests: DataFrame, hires: DataFrame) -> DataFrame:
     # Written first: the rows are read several times, and a filter on a parsed column would parse each line again.
     rows = cut_lineage(csv_scan_hired_employees(lines, requests).select("file_name", "line_no", "id"))
-    return with_assigned_ids(rows, hires).select("file_name", "line_no", "id")
+    return with_assigned_ids(rows, hires, rows).select("file_name", "line_no", "id")
 
 
 def primary_key_check(lines: DataFrame, requests: DataFrame, hires: DataFrame) -> DataFrame:
@@ -164,28 +161,59 @@ def unique_name_check(lines: DataFrame, requests: DataFrame, departments: DataFr
     return out
 
 
+class LandingRows:
+    """Landing lines, with what several steps of a job need of them found once.
+
+    Each load parses the files of its own requests. A job that goes on to use the
+    parsed rows gives all ``requests``; then each table's files are parsed once for all steps.
+    """
+
+    def __init__(self, lines: DataFrame, requests: DataFrame | None = None):
+        self.lines = lines
+        self.requests = requests
+        self._parsed: dict[str, DataFrame] = {}
+
+    def parsed(self, requests: DataFrame, table: str) -> DataFrame:
+        """At least the rows of the files that ``requests`` name for ``table``: file_name, table_name, line_no, its columns."""
+        if self.requests is None:
+            return self._parse(requests, table)
+        if table not in self._parsed:
+            self._parsed[table] = self._parse(self.requests, table)
+        return self._parsed[table]
+
+    def _parse(self, requests: DataFrame, table: str) -> DataFrame:
+        rows = scan_files(self.lines, requests, table)
+        return cut_lineage(rows.select("file_name", "table_name", "line_no", *STORED_TABLES[table].columns))
+
+    @cached_property
+    def largest_id(self) -> DataFrame:
+        """One row: the largest ``id`` in any landing file, whichever table it is meant for."""
+        return cut_lineage(line_ids(self.lines).agg(F.max("id").alias("id")))
+
+
 @dataclass
 class TableUnits:
     """A table's load requests prepared for deciding."""
 
     units: DataFrame  # request_id, file_name, requested_at, rows, pre ('missing_file', 'repeated_key' or NULL)
-    parsed: DataFrame  # file rows: file_name, line_no, then the stored table's columns
+    parsed: DataFrame  # file rows: file_name, table_name, line_no, then the stored table's columns
     keys: DataFrame  # request_id, kind, key (for requests whose pre is NULL)
     stored_keys: DataFrame  # kind, key
 
-    def rows_of(self, loads: DataFrame, stored: DataFrame, *more_ids: DataFrame) -> DataFrame:
+    def rows_of(self, loads: DataFrame, *in_use: DataFrame) -> DataFrame:
         """The rows that the requests in ``loads`` (request_id, file_name) add, each with an id.
 
-        ``sent_id`` is the id in the file, NULL where the row had none.
+        ``sent_id`` is the id in the file, NULL where the row had none; such rows
+        are numbered above the ids ``in_use``, see :func:`with_assigned_ids`.
         """
         rows = self.parsed.join(loads, "file_name", "inner").withColumn("sent_id", F.col("id").cast("long"))
-        return with_assigned_ids(rows, stored, *more_ids, order=("request_id", "file_name", "line_no"))
+        return with_assigned_ids(rows, *in_use, order=("request_id", "file_name", "line_no"))
 
 
 def table_units(
     requests: DataFrame,
     landing_files: DataFrame,
-    lines: DataFrame,
+    landing: LandingRows,
     stored: DataFrame,
     table: str,
 ) -> TableUnits:
@@ -198,7 +226,7 @@ def table_units(
     name_col = NAME_COLUMN.get(table)
     reqs = requests.where(F.col("table_name") == table).select("request_id", "file_name", "requested_at")
     present = landing_files.select("file_name").distinct().withColumn("_present", F.lit(True))
-    parsed = cut_lineage(scan_files(lines, requests, table))  # read by the checks, the keys and the append
+    parsed = landing.parsed(requests, table)  # read by the checks, the keys and the append
     name_aggs = (
         [F.count(F.col(name_col)).alias("names"), F.count_distinct(F.col(name_col)).alias("distinct_names")]
         if name_col
@@ -234,7 +262,7 @@ def table_units(
 def decide_loads(
     requests: DataFrame,
     landing_files: DataFrame,
-    lines: DataFrame,
+    landing: LandingRows,
     stored: DataFrame,
     table: str,
 ) -> tuple[DataFrame, DataFrame]:
@@ -243,7 +271,7 @@ def decide_loads(
     decisions: request_id, file_name, requested_at, status, inserted.
     rows: request_id plus the stored table's columns.
     """
-    tu = table_units(requests, landing_files, lines, stored, table)
+    tu = table_units(requests, landing_files, landing, stored, table)
     units = tu.units.select(
         F.col("request_id").alias("unit"),
         F.struct("requested_at", "request_id").alias("ord"),
@@ -264,7 +292,7 @@ def decide_loads(
         )
     )
     loaded_files = decisions.where(F.col("status") == "loaded").select("request_id", "file_name")
-    rows = tu.rows_of(loaded_files, stored, line_ids(lines)).select("request_id", *STORED_TABLES[table].columns)
+    rows = tu.rows_of(loaded_files, stored, landing.largest_id).select("request_id", *STORED_TABLES[table].columns)
     return decisions, rows
 
 
@@ -272,20 +300,22 @@ def decide_loads(
 
 
 def load_requested_files(
-    spark: SparkSession, warehouse: str, requests: DataFrame, landing_files: DataFrame, lines: DataFrame, table: str
+    spark: SparkSession, warehouse: str, requests: DataFrame, landing_files: DataFrame, lines: DataFrame, table: str,
+    landing: LandingRows | None = None,
 ) -> DataFrame:
     """Apply every not yet decided request of ``table`` to the warehouse table.
 
     Keys are checked before anything is written; loaded rows are appended
     exactly once, also when the job is rerun after a stop. Returns
     (request_id, file_name, status, inserted) of every request of the table so far.
+    ``landing`` shares what is parsed of ``lines`` with other steps of a job.
     """
     ledger = AppendLedger(spark, warehouse, f"csv_{table}")
     ledger.recover()
     pending = ledger.undecided(requests, "request_id")
     if not pending.where(F.col("table_name") == table).isEmpty():
         stored = read_table(spark, warehouse, table)
-        decisions, rows = decide_loads(pending, landing_files, lines, stored, table)
+        decisions, rows = decide_loads(pending, landing_files, landing or LandingRows(lines), stored, table)
         ledger.commit(decisions, {table: rows.drop("request_id")})
     done = ledger.decisions()
     if done is None:
@@ -294,11 +324,13 @@ def load_requested_files(
 
 
 def load_all_requests(
-    spark: SparkSession, warehouse: str, requests: DataFrame, landing_files: DataFrame, lines: DataFrame
+    spark: SparkSession, warehouse: str, requests: DataFrame, landing_files: DataFrame, lines: DataFrame,
+    landing: LandingRows | None = None,
 ) -> DataFrame:
     """The load entry point over a log of requests: one outcome per request, every table."""
+    landing = landing or LandingRows(lines)
     parts = [
-        load_requested_files(spark, warehouse, requests, landing_files, lines, t).withColumn("table_name", F.lit(t))
+        load_requested_files(spark, warehouse, requests, landing_files, lines, t, landing).withColumn("table_name", F.lit(t))
         for t in KNOWN_TABLES
     ]
     unknown = requests.where(~F.col("table_name").isin(KNOWN_TABLES) | F.col("table_name").isNull()).select(

@@ -21,7 +21,7 @@ from hirewise.operators.ledger import AppendLedger
 from hirewise.operators.lineage import cut_lineage, pin_utc
 from hirewise.plans.batches import route_units
 from hirewise.functions.values import json_integer, json_kind
-from hirewise.plans.loads import KNOWN_TABLES, NAME_COLUMN, table_units
+from hirewise.plans.loads import KNOWN_TABLES, NAME_COLUMN, LandingRows, table_units
 from hirewise.plans.reports import departments_above_average, quarterly_hires
 from hirewise.sources.batch_log import ROUTE_FIELDS, ROUTE_TABLE, distinct_batches, elements, field_value, parse_bodies
 from hirewise.sources.landing import line_ids
@@ -50,12 +50,13 @@ def decide_history(
     rows: the table's columns, after where each row came from: source ('csv' or
     'batch'), event_id, position (line number, or place in the batch from 0) and
     sent_id (the id as sent, NULL for CSV rows without one).
-    CSV rows without an id are numbered above ``ceiling`` (one row with ``id``).
+    CSV rows without an id are numbered above ``ceiling``, the one row of :func:`largest_id`.
     """
     pin_utc(requests.sparkSession)
+    landing = LandingRows(lines)
     decisions, rows = None, {}
     for t in tables:
-        tu = table_units(requests, landing_files, lines, stored[t], t)
+        tu = table_units(requests, landing_files, landing, stored[t], t)
         bu = route_units(log, stored[t], TABLE_ROUTE[t])
         load_units = tu.units.select(
             F.concat(F.lit("L"), F.col("request_id").cast("string")).alias("unit"),

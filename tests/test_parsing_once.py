@@ -4,7 +4,8 @@ from pyspark.sql import functions as F
 
 from hirewise.functions.values import timestamp_text
 from hirewise.operators import admission, partitioning
-from hirewise.plans import batches, loads
+from hirewise.plans import audit, batches, loads
+from hirewise.sources.tables import STORED_TABLES, table_path
 
 
 def test_rows_are_dealt_by_size(spark, monkeypatch):
@@ -64,3 +65,39 @@ def test_timestamps_are_searched_for_a_fraction_only(spark, capsys):
     assert [r.t for r in got.collect()] == ["2021-02-03 02:35:06", None]
     got.explain()
     assert capsys.readouterr().out.count("regexp_extract") == 1
+
+
+def test_ceiling_of_new_ids_is_found_once(spark, capsys):
+    rows = spark.createDataFrame([("a.csv", 1, None), ("a.csv", 2, 7), ("a.csv", 3, None)], "file_name string, line_no long, id int")
+    got = loads.with_assigned_ids(rows, spark.range(20, 21), rows)
+    got.explain()
+    assert capsys.readouterr().out.count("Range (20, 21") == 1
+    found = {r.line_no: r.id for r in got.collect()}
+    assert found.pop(2) == 7 and sorted(found.values()) == [21, 22]
+
+
+def test_audit_uses_the_rows_that_the_loads_parsed(spark, scratch_dir, monkeypatch):
+    scanned, scan = [], loads.scan_files
+
+    def noted(lines, requests, table):
+        scanned.append(table)
+        return scan(lines, requests, table)
+
+    monkeypatch.setattr(loads, "scan_files", noted)
+    for name, spec in STORED_TABLES.items():
+        rows = [(1, "Cook")] if name == "jobs" else []
+        spark.createDataFrame(rows, spec.schema).write.parquet(table_path(scratch_dir, name))
+    # Made-up files: one that loads, one that clashes with a stored job, one that is absent and one sent to no table.
+    requests = spark.createDataFrame([(1, "jobs", "a.csv"), (2, "jobs", "b.csv"), (3, "jobs", "b.csv"), (4, "jobs", "c.csv"), (5, None, "a.csv")],
+                                     "request_id long, table_name string, file_name string").selectExpr("*", "now() AS requested_at")
+    lines = spark.createDataFrame([("a.csv", 1, "5,Baker"), ("a.csv", 2, ",Driver"), ("b.csv", 1, "1,cook"), ("b.csv", 2, "1,Cook"),
+                                   ("b.csv", 3, ",Pilot"), ("b.csv", 4, " "), ("b.csv", 5, "9,"), ("c.csv", 1, "8,Nurse")],
+                                  "file_name string, line_no long, line string")
+    files = spark.createDataFrame([("a.csv",), ("b.csv",)], "file_name string")
+    landing = loads.LandingRows(lines, requests)
+    loads.load_all_requests(spark, scratch_dir, requests, files, lines, landing)
+    got = audit.audit_csv_loads(spark, scratch_dir, requests, files, lines, landing).collect()
+    assert sorted((r.file_name, r.line_no, r.id, r.status, r.differs) for r in got) == [
+        ("a.csv", 1, 5, "loaded", None), ("a.csv", 2, None, "loaded", None), ("b.csv", 1, 1, "different", ["job"]),
+        ("b.csv", 2, 1, "same", None), ("b.csv", 3, None, "no_id", None), ("b.csv", 5, 9, "missing", None)]
+    assert sorted(scanned) == sorted(STORED_TABLES)
