@@ -102,7 +102,7 @@ def decide_history(
             F.col("event_id").alias("batch_id")
         )
         rows[t] = (
-            tu.rows_of(load_files, stored[t], ceiling).select(
+            tu.rows_of(load_files, ceiling).select(
                 F.lit("csv").alias("source"), F.col("request_id").alias("event_id"), F.col("line_no").alias("position"),
                 "sent_id", *columns)
             .unionByName(bu.typed.join(accepted_batches, "batch_id", "left_semi").select(

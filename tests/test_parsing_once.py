@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from hirewise.functions.values import timestamp_text
 from hirewise.operators import admission, partitioning
-from hirewise.plans import audit, batches, loads
+from hirewise.plans import audit, batches, loads, replay
 from hirewise.sources.tables import STORED_TABLES, table_path
 
 
@@ -101,3 +101,27 @@ def test_audit_uses_the_rows_that_the_loads_parsed(spark, scratch_dir, monkeypat
         ("a.csv", 1, 5, "loaded", None), ("a.csv", 2, None, "loaded", None), ("b.csv", 1, 1, "different", ["job"]),
         ("b.csv", 2, 1, "same", None), ("b.csv", 3, None, "no_id", None), ("b.csv", 5, 9, "missing", None)]
     assert sorted(scanned) == sorted(STORED_TABLES)
+
+
+def _history(spark):
+    """Stored tables, a file of hires and a batch log with a copy, unknown routes and odd bodies; all made up for the test."""
+    stored = {name: spark.createDataFrame([], spec.schema) for name, spec in STORED_TABLES.items()}
+    stored["hired_employees"] = spark.range(20, 21).selectExpr(
+        "id", "'Ana' AS name", "CAST(NULL AS timestamp_ntz) AS datetime", "1L AS department_id", "1L AS job_id")
+    requests = spark.createDataFrame([(1, "hired_employees", "a.csv")], "request_id long, table_name string, file_name string")
+    lines = spark.createDataFrame([("a.csv", 1, ",Bo,,,"), ("a.csv", 2, "7,Cy,,,")], "file_name string, line_no long, line string")
+    hire = '[{"id": %d, "name": "Di", "datetime": "2021-01-01", "department_id": 1, "job_id": 1}]'
+    log = spark.createDataFrame([(1, "employees", hire % 30), (1, "employees", hire % 30), (2, "employees", hire % 20), (3, "other", hire % 40),
+                                 (4, None, hire % 50), (5, "employees", None), (6, "employees", "[]"), (6, "jobs", "[")],
+                                "batch_id long, route string, body string")
+    at = "timestamp'2021-01-01 00:00:00'"
+    return (requests.selectExpr("*", f"{at} AS requested_at"), lines.select("file_name").distinct(), lines,
+            log.selectExpr("*", f"{at} AS received_at"), stored)
+
+
+def test_history_does_not_look_for_the_largest_id_again(spark, capsys):
+    got = replay.hire_lineage(*_history(spark))
+    got.explain()
+    assert "Range (20, 21" not in capsys.readouterr().out
+    assert sorted((r.source, r.event_id, r.position, r.id) for r in got.collect()) == [
+        ("batch", 1, 0, 30), ("csv", 1, 1, 51), ("csv", 1, 2, 7)]
