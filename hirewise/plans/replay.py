@@ -23,7 +23,7 @@ from hirewise.plans.batches import route_units
 from hirewise.functions.values import json_integer, json_kind
 from hirewise.plans.loads import KNOWN_TABLES, NAME_COLUMN, LandingRows, table_units
 from hirewise.plans.reports import departments_above_average, quarterly_hires
-from hirewise.sources.batch_log import ROUTE_FIELDS, ROUTE_TABLE, distinct_batches, elements, field_value, parse_bodies
+from hirewise.sources.batch_log import ROUTE_FIELDS, ROUTE_TABLE, elements, field_value, parse_log
 from hirewise.sources.landing import line_ids
 from hirewise.sources.storage import new_release, publish
 from hirewise.sources.tables import STORED_TABLES, HiringData, hires_in_year, read_table
@@ -31,9 +31,9 @@ from hirewise.sources.tables import STORED_TABLES, HiringData, hires_in_year, re
 TABLE_ROUTE = {table: route for route, table in ROUTE_TABLE.items()}
 
 
-def largest_id(lines: DataFrame, log: DataFrame, stored: dict[str, DataFrame]) -> DataFrame:
-    """One row: the largest ``id`` stored, in any landing file or in any batch body, whatever became of it."""
-    records = elements(parse_bodies(distinct_batches(log))).select(field_value(F.col("el"), "id").alias("v"))
+def largest_id(lines: DataFrame, batches: DataFrame, stored: dict[str, DataFrame]) -> DataFrame:
+    """One row: the largest ``id`` stored, in any landing file or in any body of the parsed ``batches``, whatever became of it."""
+    records = elements(batches).select(field_value(F.col("el"), "id").alias("v"))
     ids = line_ids(lines).unionByName(records.select(json_integer(F.col("v"), json_kind(F.col("v"))).cast("long").alias("id")))
     for table in stored.values():
         ids = ids.unionByName(table.select(F.col("id").cast("long").alias("id")))
@@ -41,10 +41,10 @@ def largest_id(lines: DataFrame, log: DataFrame, stored: dict[str, DataFrame]) -
 
 
 def decide_history(
-    requests: DataFrame, landing_files: DataFrame, lines: DataFrame, log: DataFrame, stored: dict[str, DataFrame],
+    requests: DataFrame, landing_files: DataFrame, lines: DataFrame, batches: DataFrame, stored: dict[str, DataFrame],
     ceiling: DataFrame, tables: Iterable[str] = KNOWN_TABLES,
 ) -> tuple[DataFrame, dict[str, DataFrame]]:
-    """Decisions of every event and the rows that each of ``tables`` receives.
+    """Decisions of every event and the rows that each of ``tables`` receives; ``batches`` come from :func:`parse_log`.
 
     decisions: table_name, event ('load' or 'batch'), event_id, accepted, inserted.
     rows: the table's columns, after where each row came from: source ('csv' or
@@ -57,7 +57,7 @@ def decide_history(
     decisions, rows = None, {}
     for t in tables:
         tu = table_units(requests, landing_files, landing, stored[t], t)
-        bu = route_units(log, stored[t], TABLE_ROUTE[t])
+        bu = route_units(batches, stored[t], TABLE_ROUTE[t])
         load_units = tu.units.select(
             F.concat(F.lit("L"), F.col("request_id").cast("string")).alias("unit"),
             F.struct(F.col("requested_at").alias("at"), F.lit(0).alias("kind"), F.col("request_id").alias("id")).alias(
@@ -136,8 +136,11 @@ def replay_service_log(
         new_log = new_log.join(decided["batch"], F.col("batch_id") == F.col("event_id"), "left_anti")
     if done is None or not (new_requests.isEmpty() and new_log.isEmpty()):
         stored = {t: read_table(spark, warehouse, t) for t in KNOWN_TABLES}
-        ceiling = largest_id(lines, log, stored)
-        decisions, rows = decide_history(new_requests, landing_files, lines, new_log, stored, ceiling)
+        batches = parse_log(log)
+        ceiling = largest_id(lines, batches, stored)
+        if done is not None:
+            batches = batches.join(decided["batch"], F.col("batch_id") == F.col("event_id"), "left_anti")
+        decisions, rows = decide_history(new_requests, landing_files, lines, batches, stored, ceiling)
         ledger.commit(decisions, {t: rows[t].select(*STORED_TABLES[t].columns) for t in rows})
         done = ledger.decisions()
     tallies = done.groupBy("table_name").agg(
@@ -162,8 +165,9 @@ def hire_lineage(
     requests: DataFrame, landing_files: DataFrame, lines: DataFrame, log: DataFrame, stored: dict[str, DataFrame]
 ) -> DataFrame:
     """Every hire that the history adds to the stored ones, with the CSV line or batch record it came from."""
-    ceiling = largest_id(lines, log, stored)
-    _, rows = decide_history(requests, landing_files, lines, log, stored, ceiling, ["hired_employees"])
+    batches = parse_log(log)
+    ceiling = largest_id(lines, batches, stored)
+    _, rows = decide_history(requests, landing_files, lines, batches, stored, ceiling, ["hired_employees"])
     return rows["hired_employees"]
 
 
@@ -180,9 +184,10 @@ def restore_as_of(
     pin_utc(spark)
     moment = F.lit(as_of).cast("timestamp")
     stored = {t: read_table(spark, backup, t) for t in KNOWN_TABLES}
-    ceiling = largest_id(lines, log, stored)
+    batches = parse_log(log)
+    ceiling = largest_id(lines, batches, stored)
     _, added = decide_history(requests.where(F.col("requested_at") <= moment), landing_files, lines,
-                              log.where(F.col("received_at") <= moment), stored, ceiling)
+                              batches.where(F.col("received_at") <= moment), stored, ceiling)
     release = new_release(spark, target)
     out = None
     for t in KNOWN_TABLES:
@@ -214,8 +219,9 @@ def replay_counts(spark: SparkSession, root: str) -> DataFrame:
     """Row counts, loads and batches per table that a replay would give, without writing."""
     t = HiringData(spark, root)
     stored = {name: t.table(name) for name in KNOWN_TABLES}
-    ceiling = largest_id(t.landing_lines, t.batch_log, stored)
-    decisions, _ = decide_history(t.load_requests, t.landing_files, t.landing_lines, t.batch_log, stored, ceiling)
+    batches = parse_log(t.batch_log)
+    ceiling = largest_id(t.landing_lines, batches, stored)
+    decisions, _ = decide_history(t.load_requests, t.landing_files, t.landing_lines, batches, stored, ceiling)
     tallies = decisions.groupBy("table_name").agg(
         F.sum("inserted").alias("inserted"),
         F.count_if(F.col("accepted") & (F.col("event") == "load")).alias("loads"),

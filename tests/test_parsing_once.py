@@ -125,3 +125,12 @@ def test_history_does_not_look_for_the_largest_id_again(spark, capsys):
     assert "Range (20, 21" not in capsys.readouterr().out
     assert sorted((r.source, r.event_id, r.position, r.id) for r in got.collect()) == [
         ("batch", 1, 0, 30), ("csv", 1, 1, 51), ("csv", 1, 2, 7)]
+
+
+def test_history_parses_each_batch_body_once(spark, monkeypatch):
+    parsed, parse = [], F.try_parse_json
+    monkeypatch.setattr(F, "try_parse_json", lambda body: parsed.append(body) or parse(body))
+    *events, stored = _history(spark)
+    assert replay.hire_lineage(*events, stored).count() == 3
+    assert replay.hire_lineage(*events[:3], events[3].limit(0), stored).count() == 2
+    assert len(parsed) == 2
